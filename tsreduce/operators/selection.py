@@ -1,0 +1,44 @@
+"""Weight search for day selection.
+
+For two duration-curve sets a1 and a2 of one season (D days) the error of the mix
+``(w a1 + (D - w) a2) / D`` against the season curve l is
+
+    f(w) = sum_j |l_j - a2_j - (w / D) g_j|,   g_j = a1_j - a2_j,
+
+convex and piecewise linear in w with breakpoints x_j = D (l_j - a2_j) / g_j. Its minimum over
+[0, D] lies on a breakpoint or an end, and f at every breakpoint follows from running sums in
+breakpoint order: one window pass per candidate pair, all pairs and seasons in one job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def best_weight(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Rows ``(*group, l, a1, a2, D)`` -> per group the weight ``w`` of a1 in [0, D] and the
+    smallest error ``err``."""
+    l, a1, a2, d = F.col("l"), F.col("a1"), F.col("a2"), F.col("D").cast("double")
+    g = a1 - a2
+    r = l - a2
+    nz = g != 0
+    pts = rows.filter(F.col("D") > 0).select(
+        *group, d.alias("D"),
+        F.when(nz, d * r / F.when(nz, g).otherwise(F.lit(1.0))).otherwise(F.lit(0.0)).alias("x"),
+        F.when(nz, F.abs(g) / d).otherwise(F.lit(0.0)).alias("wt"),
+        F.when(nz, F.lit(0.0)).otherwise(F.abs(r)).alias("c"),
+    )
+    ends = (pts.select(*group, "D").distinct()
+            .select(*group, "D", F.explode(F.array(F.lit(0.0), F.col("D"))).alias("x"),
+                    F.lit(0.0).alias("wt"), F.lit(0.0).alias("c")))
+    allp = pts.unionByName(ends)
+    whole = Window.partitionBy(*group)
+    run = Window.partitionBy(*group).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col("x")
+    gl, sl = F.sum("wt").over(run), F.sum(F.col("wt") * x).over(run)
+    gt, st, ct = F.sum("wt").over(whole), F.sum(F.col("wt") * x).over(whole), F.sum("c").over(whole)
+    ev = allp.select(*group, "D", x, (ct + x * gl - sl + (st - sl) - x * (gt - gl)).alias("err"))
+    ev = ev.filter((x >= 0) & (x <= F.col("D")))
+    return ev.groupBy(*group).agg(F.min_by("x", "err").alias("w"), F.min("err").alias("err"),
+                                  F.first("D").alias("D"))
