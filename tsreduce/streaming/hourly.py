@@ -9,6 +9,8 @@ No watermark is used: late corrections weeks after the hour must still win.
 
 from __future__ import annotations
 
+import sys
+
 import os
 
 import pandas as pd
@@ -21,16 +23,34 @@ from tsreduce.functions.columns import nan_to_null, utc_date
 from tsreduce.session import new_output_dir
 from tsreduce.sources.payloads import COLUMNS, KEY as PAYLOAD_KEY, failed_answers, ok_answers, parse_answers
 
+from pyspark import cloudpickle
+
+# Ship this module's functions to the Python workers by value, so the package need not be
+# installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES = ["dataset", "tech", "latitude", "longitude"]
 KEY = SERIES + ["ts"]
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a file stream: a folder is watched as it is; a single file is read
+    from its parent folder with a file-name filter."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
 
 
 def _source_dir(tables_dir: str, name: str) -> str:
