@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsreduce.operators.joins import lookup_join
-from tsreduce.plans.profile import not_feb29, representative_years
+from tsreduce.plans.profile import REPRESENTATIVE_YEAR_CTE, not_feb29, representative_years
 from tsreduce.session import new_output_dir
 from tsreduce.sources.hourly import clean_profile
 
@@ -181,3 +181,114 @@ def boxplot_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (daily.groupBy("dataset", "zone", "tech", "season").agg(q.alias("q"))
             .select("dataset", "zone", "tech", "season",
                     *[F.col("q")[i].alias(n) for i, n in enumerate(["q0", "q25", "q50", "q75", "q100"])]))
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used to test the jobs on small tables).
+
+# Feature rows of the representative year, Feb 29 and unknown zones left out.
+FEATURES_CTE = f"""{REPRESENTATIVE_YEAR_CTE},
+feat AS (
+    SELECT c.dataset, c.year, c.tech || '_' || c.zone AS feature, c.tech, c.zone,
+           c.season, c.day, c.hour, avg(c.value) AS value
+    FROM clean c JOIN repr_year r ON c.dataset = r.dataset AND c.year = r.repr_year
+    WHERE NOT (c.season = 2 AND c.day = 29) AND c.zone IS NOT NULL
+    GROUP BY c.dataset, c.year, c.tech, c.zone, c.season, c.day, c.hour
+),
+family AS (
+    SELECT dataset, tech, season, day, coalesce(sum(value), 0) AS total
+    FROM feat GROUP BY dataset, tech, season, day
+),
+special_pick AS (
+    SELECT dataset, season, day, tech FROM family
+    WHERE tech IN ('PV', 'Wind', 'Load')
+    QUALIFY row_number() OVER (PARTITION BY dataset, season, tech
+                               ORDER BY CASE WHEN tech = 'Load' THEN -total ELSE total END, day) = 1
+),
+special AS (
+    SELECT dataset, season, day, 1 AS weight, string_agg(DISTINCT tech, ',' ORDER BY tech) AS reasons
+    FROM special_pick GROUP BY dataset, season, day
+),
+rest AS (
+    SELECT f.* FROM feat f
+    WHERE NOT EXISTS (SELECT 1 FROM special s
+                      WHERE s.dataset = f.dataset AND s.season = f.season AND s.day = f.day)
+),
+means AS (
+    SELECT dataset, feature, avg(value) AS mean, count(value) AS n FROM rest GROUP BY dataset, feature
+),
+centred AS (
+    SELECT r.dataset, r.feature, r.season, r.day, r.hour, r.value - m.mean AS c
+    FROM rest r JOIN means m USING (dataset, feature)
+),
+inter AS (
+    SELECT a.dataset, a.feature || '_' || b.feature || '_corr' AS feature, a.feature AS feature_a,
+           b.feature AS feature_b, a.season, a.day, a.hour, a.c * b.c AS value
+    FROM centred a JOIN centred b
+      ON a.dataset = b.dataset AND a.season = b.season AND a.day = b.day AND a.hour = b.hour
+     AND a.feature < b.feature
+),
+daily AS (
+    SELECT dataset, feature, tech, zone, season, day, coalesce(sum(value), 0) AS total, count(*) AS n_hours
+    FROM feat GROUP BY dataset, feature, tech, zone, season, day
+)"""
+
+BUILD_FEATURES_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, year, feature, tech, zone, season, day, hour, value FROM feat"""
+
+CAPACITY_FACTORS_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, zone, tech, avg(value) AS mean_value FROM feat GROUP BY dataset, zone, tech"""
+
+DAILY_TOTALS_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, feature, tech, season, day, total, n_hours FROM daily"""
+
+FAMILY_DAILY_TOTALS_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, tech, season, day, total FROM family"""
+
+SPECIAL_DAYS_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, season, day, weight, reasons FROM special"""
+
+FEATURE_MEANS_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, feature, mean, n FROM means"""
+
+INTERACTION_FEATURES_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, feature, feature_a, feature_b, season, day, hour, value FROM inter"""
+
+STANDARDISE_SQL = f"""WITH {FEATURES_CTE},
+scaled AS (
+    SELECT *, avg(value) OVER w AS mu, stddev_pop(value) OVER w AS sigma
+    FROM feat WINDOW w AS (PARTITION BY dataset, season, day, hour)
+)
+SELECT dataset, feature, season, day, hour, value,
+       CASE WHEN value IS NULL THEN NULL WHEN sigma = 0 THEN 0.0 ELSE (value - mu) / sigma END AS scaled
+FROM scaled"""
+
+HEATMAP_SQL = f"""WITH {FEATURES_CTE},
+marks AS (
+    SELECT dataset, season, day,
+           CAST(dense_rank() OVER (PARTITION BY dataset ORDER BY season, day) AS INTEGER) AS position,
+           day = min(day) OVER (PARTITION BY dataset, season) AS season_start
+    FROM (SELECT DISTINCT dataset, season, day FROM daily)
+)
+SELECT d.dataset, d.feature, d.season, d.day, CAST(d.season AS VARCHAR) || '-' || CAST(d.day AS VARCHAR) AS label,
+       m.position, d.total, m.season_start
+FROM daily d JOIN marks m USING (dataset, season, day)"""
+
+BOXPLOT_SQL = f"""WITH {FEATURES_CTE}
+SELECT dataset, zone, tech, season,
+       quantile_cont(total, 0.0) AS q0, quantile_cont(total, 0.25) AS q25, quantile_cont(total, 0.5) AS q50,
+       quantile_cont(total, 0.75) AS q75, quantile_cont(total, 1.0) AS q100
+FROM daily GROUP BY dataset, zone, tech, season"""
+
+REFERENCE_SQL = {
+    "build_features": BUILD_FEATURES_SQL,
+    "capacity_factors": CAPACITY_FACTORS_SQL,
+    "daily_totals": DAILY_TOTALS_SQL,
+    "family_daily_totals": FAMILY_DAILY_TOTALS_SQL,
+    "special_days_classic": SPECIAL_DAYS_SQL,
+    "feature_means": FEATURE_MEANS_SQL,
+    "interaction_features": INTERACTION_FEATURES_SQL,
+    "standardise_across_series": STANDARDISE_SQL,
+    "heatmap_feed": HEATMAP_SQL,
+    "boxplot_feed": BOXPLOT_SQL,
+}

@@ -316,6 +316,196 @@ def approx_boxplot_feed(spark: SparkSession, tables_dir: str, accuracy: int = 10
                     F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "q100"))
 
 
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs return, over the landed tables registered as views under
+# their own names. They state results only and are used to test the jobs on small tables.
+
+
+
+def round_decimal_sql(expr: str, scale: int) -> str:
+    """Half-away rounding of a double's shortest decimal form, as Spark's ``round`` does."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), {scale}) AS DOUBLE)"
+
+
+# Clean profile: latest delivery per (series, ts), NaN as null, zone of the point, UTC calendar.
+CLEAN_PROFILE_CTE = """
+zone_of_point AS (
+    SELECT dataset, tech, latitude, longitude, min(zone) AS zone
+    FROM locations GROUP BY dataset, tech, latitude, longitude
+),
+deliveries AS (
+    SELECT dataset, tech, latitude, longitude, ts, loaded_at,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+    FROM hourly_series
+),
+latest AS (
+    SELECT * FROM deliveries
+    QUALIFY row_number() OVER (PARTITION BY dataset, tech, latitude, longitude, ts
+                               ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1
+),
+clean AS (
+    SELECT l.dataset, l.tech, l.latitude, l.longitude, l.ts, z.zone,
+           CAST(year(make_timestamp(epoch_us(l.ts))) AS INTEGER) AS year,
+           CAST(month(make_timestamp(epoch_us(l.ts))) AS INTEGER) AS season,
+           CAST(day(make_timestamp(epoch_us(l.ts))) AS INTEGER) AS day,
+           CAST(hour(make_timestamp(epoch_us(l.ts))) AS INTEGER) AS hour,
+           l.value, l.loaded_at
+    FROM latest l
+    LEFT JOIN zone_of_point z
+      ON l.dataset = z.dataset AND l.tech = z.tech AND l.latitude = z.latitude AND l.longitude = z.longitude
+)"""
+
+CLEAN_PROFILE_SQL = f"""WITH {CLEAN_PROFILE_CTE}
+SELECT dataset, tech, latitude, longitude, ts, zone, year, season, day, hour, value FROM clean"""
+
+NULL_AUDIT_SQL = f"""WITH {CLEAN_PROFILE_CTE}
+SELECT dataset, tech, zone, count(*) AS n_rows,
+       count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE value IS NULL) > 0 AS has_missing
+FROM clean GROUP BY dataset, tech, zone"""
+
+LOCATION_MATCH_SQL = """
+WITH series AS (
+    SELECT dataset, tech, latitude, longitude, count(*) AS n_rows
+    FROM hourly_series GROUP BY dataset, tech, latitude, longitude
+)
+SELECT 'series_without_point' AS kind, s.dataset, s.tech, s.latitude, s.longitude,
+       CAST(NULL AS BIGINT) AS location_id, s.n_rows
+FROM series s
+WHERE NOT EXISTS (SELECT 1 FROM locations l WHERE l.dataset = s.dataset AND l.tech = s.tech
+                  AND l.latitude = s.latitude AND l.longitude = s.longitude)
+UNION ALL
+SELECT 'point_without_series', l.dataset, l.tech, l.latitude, l.longitude, l.location_id, 0
+FROM locations l
+WHERE NOT EXISTS (SELECT 1 FROM series s WHERE l.dataset = s.dataset AND l.tech = s.tech
+                  AND l.latitude = s.latitude AND l.longitude = s.longitude)"""
+
+HOURLY_COMPLETENESS_SQL = f"""WITH {CLEAN_PROFILE_CTE},
+triples AS (
+    SELECT dataset, tech, latitude, longitude, ts, loaded_at, value, count(*) AS n
+    FROM hourly_series GROUP BY ALL
+),
+hours AS (
+    SELECT dataset, tech, latitude, longitude, ts, sum(n) AS n_rows, count(*) AS n_triples,
+           count(DISTINCT loaded_at) AS n_loaded
+    FROM triples GROUP BY dataset, tech, latitude, longitude, ts
+),
+per_hour AS (
+    SELECT h.*, c.value, c.year
+    FROM hours h JOIN clean c USING (dataset, tech, latitude, longitude, ts)
+)
+SELECT dataset, tech, latitude, longitude, year,
+       CAST(CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 8784 ELSE 8760 END AS BIGINT) AS expected,
+       count(*) AS present,
+       CAST(CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 8784 ELSE 8760 END AS BIGINT) - count(*) AS missing,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(sum(n_rows - n_triples) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE n_loaded > 1) AS corrected
+FROM per_hour GROUP BY dataset, tech, latitude, longitude, year"""
+
+DENSIFY_PROFILE_SQL = f"""WITH {CLEAN_PROFILE_CTE},
+series_years AS (
+    SELECT DISTINCT dataset, tech, latitude, longitude, year FROM clean
+),
+grid AS (
+    SELECT dataset, tech, latitude, longitude,
+           to_timestamp(epoch(make_date(year, 1, 1)) + 3600 * i) AS ts
+    FROM series_years,
+         LATERAL (SELECT unnest(range(0, CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0
+                                              THEN 8784 ELSE 8760 END)) AS i)
+)
+SELECT g.dataset, g.tech, g.latitude, g.longitude, g.ts, c.value, c.dataset IS NOT NULL AS delivered
+FROM grid g LEFT JOIN clean c
+  ON g.dataset = c.dataset AND g.tech = c.tech AND g.latitude = c.latitude
+ AND g.longitude = c.longitude AND g.ts = c.ts"""
+
+# Representative year: smallest summed |value - multi-year mean of the cell|, earliest on ties.
+REPRESENTATIVE_YEAR_CTE = f"""{CLEAN_PROFILE_CTE},
+year_deviation AS (
+    SELECT dataset, year, coalesce(sum(abs(d)), 0) AS deviation
+    FROM (SELECT dataset, year,
+                 value - avg(value) OVER (PARTITION BY dataset, tech, latitude, longitude, season, day, hour) AS d
+          FROM clean)
+    GROUP BY dataset, year
+),
+year_choice AS (
+    SELECT dataset, year, deviation,
+           year = min(CASE WHEN deviation <= best + abs(best) * 1e-12 THEN year END)
+                  OVER (PARTITION BY dataset) AS chosen
+    FROM (SELECT *, min(deviation) OVER (PARTITION BY dataset) AS best FROM year_deviation)
+),
+repr_year AS (SELECT dataset, year AS repr_year FROM year_choice WHERE chosen)"""
+
+REPRESENTATIVE_YEAR_PROFILE_SQL = f"""WITH {REPRESENTATIVE_YEAR_CTE}
+SELECT dataset, year, deviation, chosen FROM year_choice"""
+
+REPRESENTATIVE_YEAR_CF_SQL = f"""WITH {CLEAN_PROFILE_CTE},
+totals AS (
+    SELECT dataset, tech, latitude, longitude, year,
+           round(coalesce(sum(value), 0), 3) AS total
+    FROM clean GROUP BY dataset, tech, latitude, longitude, year
+),
+stats AS (
+    SELECT dataset, tech, latitude, longitude,
+           quantile_cont(CAST(total AS DECIMAL(38, 3)), 0.5) AS median,
+           stddev_samp(total) AS std
+    FROM totals GROUP BY dataset, tech, latitude, longitude
+)
+SELECT t.dataset, t.tech, t.latitude, t.longitude, t.year AS year_repr, t.total,
+       CAST(s.median AS DOUBLE) AS median, s.std
+FROM totals t JOIN stats s USING (dataset, tech, latitude, longitude)
+QUALIFY row_number() OVER (PARTITION BY t.dataset, t.tech, t.latitude, t.longitude
+                           ORDER BY abs(CAST(t.total AS DECIMAL(38, 3)) - s.median), t.year) = 1"""
+
+DATASET_OVERVIEW_SQL = f"""WITH {REPRESENTATIVE_YEAR_CTE},
+raw_stats AS (
+    SELECT dataset,
+           CAST(year(make_timestamp(epoch_us(min(ts)))) AS INTEGER) AS first_year,
+           CAST(year(make_timestamp(epoch_us(max(ts)))) AS INTEGER) AS last_year,
+           count(DISTINCT (tech, latitude, longitude)) AS n_series,
+           count(*) AS raw_rows
+    FROM hourly_series GROUP BY dataset
+),
+clean_stats AS (
+    SELECT dataset, count(DISTINCT zone) AS n_zones, count(*) AS clean_rows,
+           count(*) FILTER (WHERE value IS NULL) AS null_rows
+    FROM clean GROUP BY dataset
+)
+SELECT r.dataset, r.first_year, r.last_year, r.n_series, c.n_zones, r.raw_rows, c.clean_rows,
+       c.null_rows, CAST(y.repr_year AS INTEGER) AS repr_year
+FROM raw_stats r JOIN clean_stats c USING (dataset) LEFT JOIN repr_year y USING (dataset)"""
+
+MULTI_YEAR_WIDE_SQL = f"""WITH {CLEAN_PROFILE_CTE}
+SELECT dataset, tech, min(zone) AS zone, latitude, longitude,
+       min(strftime(make_timestamp(epoch_us(ts)), '%m-%d %H:%M:%S')) AS time_only,
+       season, day, hour, map_from_entries(list({{'k': year, 'v': value}})) AS years
+FROM clean GROUP BY dataset, tech, latitude, longitude, season, day, hour"""
+
+REGROUP_SEASONS_SQL = f"""WITH {CLEAN_PROFILE_CTE},
+seasons AS (SELECT DISTINCT month, season AS new_season FROM season_map WHERE scheme = 'quarter')
+SELECT c.dataset, c.tech, c.zone, c.latitude, c.longitude, c.year, s.new_season AS season,
+       CAST(dense_rank() OVER (PARTITION BY c.dataset, c.tech, c.latitude, c.longitude, c.year, s.new_season
+                               ORDER BY c.season, c.day) AS INTEGER) AS season_day,
+       c.hour, strftime(make_timestamp(epoch_us(c.ts)), '%m-%d %H:%M:%S') AS time_only,
+       {round_decimal_sql('c.value', 4)} AS value
+FROM clean c JOIN seasons s ON c.season = s.month
+WHERE NOT (c.season = 2 AND c.day = 29)"""
+
+REFERENCE_SQL = {
+    "ingest_hourly_series": CLEAN_PROFILE_SQL,
+    "select_time_period": CLEAN_PROFILE_SQL,
+    "null_audit": NULL_AUDIT_SQL,
+    "location_match_audit": LOCATION_MATCH_SQL,
+    "hourly_completeness_audit": HOURLY_COMPLETENESS_SQL,
+    "densify_profile": DENSIFY_PROFILE_SQL,
+    "representative_year_profile": REPRESENTATIVE_YEAR_PROFILE_SQL,
+    "representative_year_cf": REPRESENTATIVE_YEAR_CF_SQL,
+    "dataset_overview": DATASET_OVERVIEW_SQL,
+    "multi_year_wide_export": MULTI_YEAR_WIDE_SQL,
+    "regroup_seasons": REGROUP_SEASONS_SQL,
+}
+
 __all__ = [
     "approx_boxplot_feed", "approx_quantile_band", "dataset_overview", "densify_profile",
     "hourly_completeness_audit", "ingest_hourly_series", "location_match_audit",
