@@ -17,11 +17,13 @@ from tsreduce.operators.materialize import materialize
 from tsreduce.operators.selection import best_weight
 from tsreduce.plans.features import (
     DAY,
+    FEATURES_CTE,
     features,
     interactions_of,
     special_days_of,
     without_special_days,
 )
+from tsreduce.plans.profile import round_decimal_sql
 from tsreduce.session import new_output_dir
 
 SEASON = ["dataset", "season"]
@@ -367,3 +369,169 @@ def day_selection_classic(spark: SparkSession, tables_dir: str, n_days: int = 2,
             "daytype_label"], "profile", os.path.join(path, "demand_profile"))
     err = chosen.groupBy(*SEASON).agg(F.first("error").alias("selection_error"))
     return days.join(err, SEASON, "left")
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used to test the jobs on small tables).
+
+# Duration curves of the base features and their pair products on the non-special days, the
+# best single day per season and the final day types.
+SELECTION_CTE = f"""{FEATURES_CTE},
+series AS (
+    SELECT dataset, feature, season, day, hour, value FROM rest WHERE value IS NOT NULL
+    UNION ALL
+    SELECT dataset, feature, season, day, hour, value FROM inter WHERE value IS NOT NULL
+),
+days_in_season AS (
+    SELECT dataset, season, count(DISTINCT day) FILTER (WHERE value IS NOT NULL AND value <> 0) AS d_s
+    FROM rest GROUP BY dataset, season
+),
+bins AS (
+    SELECT dataset, feature, season, CAST(b AS INTEGER) AS b, lo + (hi - lo) / 31.0 * b AS threshold
+    FROM (SELECT dataset, feature, season, min(value) AS lo, max(value) AS hi
+          FROM series GROUP BY dataset, feature, season),
+         range(1, 31) AS t(b)
+),
+day_share AS (
+    SELECT s.dataset, s.feature, s.season, s.day, b.b,
+           count(*) FILTER (WHERE s.value > b.threshold) / 24.0 AS a
+    FROM series s JOIN bins b USING (dataset, feature, season)
+    GROUP BY s.dataset, s.feature, s.season, s.day, b.b
+),
+duration_share AS (
+    SELECT k.dataset, k.feature, k.season, k.b,
+           CASE WHEN d.d_s > 0 THEN k.n / (d.d_s * 24.0) END AS l
+    FROM (SELECT s.dataset, s.feature, s.season, b.b, count(*) FILTER (WHERE s.value > b.threshold) AS n
+          FROM series s JOIN bins b USING (dataset, feature, season)
+          GROUP BY s.dataset, s.feature, s.season, b.b) k
+    LEFT JOIN days_in_season d USING (dataset, season)
+),
+single_error AS (
+    SELECT c.dataset, c.season, c.day, sum(abs(l.l - coalesce(a.a, 0))) AS error
+    FROM (SELECT DISTINCT dataset, season, day FROM day_share) c
+    JOIN duration_share l ON l.dataset = c.dataset AND l.season = c.season AND l.l IS NOT NULL
+    LEFT JOIN day_share a
+      ON a.dataset = c.dataset AND a.season = c.season AND a.day = c.day AND a.feature = l.feature AND a.b = l.b
+    GROUP BY c.dataset, c.season, c.day
+),
+best_day AS (
+    SELECT e.dataset, e.season, e.day, CAST(d.d_s AS BIGINT) AS weight, e.error
+    FROM (SELECT *, min(error) OVER (PARTITION BY dataset, season) AS best FROM single_error) e
+    JOIN days_in_season d USING (dataset, season)
+    WHERE e.error <= e.best + 1e-12
+    QUALIFY row_number() OVER (PARTITION BY e.dataset, e.season ORDER BY e.day) = 1
+),
+chosen_days AS (
+    SELECT dataset, season, day, 'special' AS source, CAST(weight AS DOUBLE) AS weight FROM special
+    UNION ALL
+    SELECT dataset, season, day, 'selected', CAST(weight AS DOUBLE) FROM best_day b
+    WHERE NOT EXISTS (SELECT 1 FROM special s
+                      WHERE s.dataset = b.dataset AND s.season = b.season AND s.day = b.day)
+),
+day_types AS (
+    SELECT dataset, season, day, source, CAST(round_even(weight, 0) AS INTEGER) AS weight,
+           CAST(row_number() OVER (PARTITION BY dataset, season
+                                   ORDER BY CASE WHEN source = 'special' THEN 0 ELSE 1 END, day) AS INTEGER) AS daytype
+    FROM chosen_days WHERE abs(weight) > 1e-6
+),
+final_days AS (
+    SELECT *, 'Q' || CAST(season AS VARCHAR) AS season_label, 'd' || CAST(daytype AS VARCHAR) AS daytype_label
+    FROM day_types
+)"""
+
+DAYS_IN_SEASON_SQL = f"""WITH {SELECTION_CTE}
+SELECT dataset, season, d_s FROM days_in_season"""
+
+DURATION_BINS_SQL = f"""WITH {SELECTION_CTE}
+SELECT dataset, feature, season, b, threshold FROM bins"""
+
+DURATION_SHARE_SQL = f"""WITH {SELECTION_CTE}
+SELECT dataset, feature, season, b, l FROM duration_share"""
+
+DAY_SHARE_SQL = f"""WITH {SELECTION_CTE}
+SELECT dataset, feature, season, day, b, a FROM day_share"""
+
+BEST_SINGLE_DAY_SQL = f"""WITH {SELECTION_CTE}
+SELECT dataset, season, day, weight, error FROM best_day"""
+
+SELECTION_ERROR_SQL = f"""WITH {SELECTION_CTE},
+per_feature AS (
+    SELECT l.dataset, l.season, l.feature, sum(abs(l.l - coalesce(a.a, 0))) AS error
+    FROM duration_share l JOIN best_day d USING (dataset, season)
+    LEFT JOIN day_share a
+      ON a.dataset = l.dataset AND a.season = l.season AND a.feature = l.feature AND a.b = l.b AND a.day = d.day
+    WHERE l.l IS NOT NULL
+    GROUP BY l.dataset, l.season, l.feature
+)
+SELECT dataset, season, feature, error, sum(error) OVER (PARTITION BY dataset, season) AS total_error
+FROM per_feature"""
+
+FINALISE_DAYS_SQL = f"""WITH {SELECTION_CTE}
+SELECT dataset, season, day, source, weight, daytype, season_label, daytype_label FROM final_days"""
+
+PHOURS_SQL = f"""WITH {SELECTION_CTE}
+SELECT dataset, season_label, daytype_label, list_transform(range(24), lambda i: weight) AS hours
+FROM final_days"""
+
+
+def _profile_sql(techs: str, fuel: bool) -> str:
+    fuel_col = "g.tech AS fuel, " if fuel else ""
+    fuel_key = "g.tech, " if fuel else ""
+    return f"""WITH {SELECTION_CTE},
+picked AS (
+    SELECT DISTINCT f.dataset, f.zone, f.tech, f.feature, d.season, d.day, d.season_label, d.daytype_label
+    FROM feat f JOIN final_days d USING (dataset, season, day)
+    WHERE f.tech IN ({techs})
+),
+grid AS (SELECT p.*, CAST(h.hour AS INTEGER) AS hour FROM picked p, range(24) AS h(hour))
+SELECT g.dataset, g.zone, {fuel_col}g.season_label, g.daytype_label,
+       list({round_decimal_sql('f.value', 5)} ORDER BY g.hour) AS profile
+FROM grid g LEFT JOIN feat f
+  ON f.dataset = g.dataset AND f.feature = g.feature AND f.season = g.season AND f.day = g.day AND f.hour = g.hour
+GROUP BY g.dataset, g.zone, {fuel_key}g.season_label, g.daytype_label"""
+
+
+VRE_PROFILE_SQL = _profile_sql("'PV', 'Wind'", True)
+DEMAND_PROFILE_SQL = _profile_sql("'Load'", False)
+
+SELECTION_REPORT_SQL = f"""WITH {SELECTION_CTE},
+season_days AS (
+    SELECT dataset, season, count(DISTINCT day) AS season_days FROM feat GROUP BY dataset, season
+)
+SELECT d.dataset, d.season, count(*) AS n_days, CAST(sum(d.weight) AS BIGINT) AS total_weight,
+       CAST(24 * sum(d.weight) AS BIGINT) AS hours, count(*) FILTER (WHERE d.source = 'special') AS n_special,
+       CAST(coalesce(min(s.season_days), 0) AS BIGINT) AS season_days
+FROM final_days d LEFT JOIN season_days s USING (dataset, season)
+GROUP BY d.dataset, d.season"""
+
+REPDAY_OVERLAY_SQL = f"""WITH {SELECTION_CTE},
+hourly AS (
+    SELECT dataset, tech AS fuel, season, day, hour, sum(value) AS value
+    FROM feat GROUP BY dataset, tech, season, day, hour
+),
+chosen AS (
+    SELECT dataset, season, day, weight,
+           min(weight) OVER (PARTITION BY dataset, season) AS wmin,
+           max(weight) OVER (PARTITION BY dataset, season) AS wmax
+    FROM final_days
+)
+SELECT h.dataset, h.fuel, h.season, h.day, h.hour, h.value, c.weight IS NOT NULL AS chosen, c.weight,
+       CASE WHEN c.weight IS NULL THEN NULL
+            WHEN c.wmax = c.wmin THEN 0.6
+            ELSE 0.2 + 0.8 * (c.weight - c.wmin) / (c.wmax - c.wmin) END AS opacity
+FROM hourly h LEFT JOIN chosen c USING (dataset, season, day)"""
+
+REFERENCE_SQL = {
+    "days_in_season": DAYS_IN_SEASON_SQL,
+    "duration_bins": DURATION_BINS_SQL,
+    "duration_share": DURATION_SHARE_SQL,
+    "day_share": DAY_SHARE_SQL,
+    "best_single_day": BEST_SINGLE_DAY_SQL,
+    "selection_error": SELECTION_ERROR_SQL,
+    "finalise_days": FINALISE_DAYS_SQL,
+    "phours_export": PHOURS_SQL,
+    "vre_profile_export": VRE_PROFILE_SQL,
+    "demand_profile_export": DEMAND_PROFILE_SQL,
+    "selection_report": SELECTION_REPORT_SQL,
+    "repday_overlay_feed": REPDAY_OVERLAY_SQL,
+}

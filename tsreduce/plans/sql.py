@@ -8,9 +8,11 @@ from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    from tsreduce.plans import features, hydro, load, maps, profile, reservoir
+    from tsreduce.plans import clustering, features, hydro, load, maps, payloads, profile, reservoir, selection, upsert
+    from tsreduce.streaming import hourly as streaming
 
     out: dict[str, str] = {}
-    for module in (profile, features, hydro, load, reservoir, maps):
+    for module in (profile, features, selection, clustering, hydro, load, reservoir, maps, payloads, upsert,
+                   streaming):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out
