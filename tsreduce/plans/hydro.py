@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tsreduce.operators.joins import lookup_join
 from tsreduce.operators.kmeans import kmeans_groups
 from tsreduce.operators.materialize import materialize
+from tsreduce.plans.profile import round_decimal_sql
 from tsreduce.session import new_output_dir
 from tsreduce.sources.hydro import hydro_input, plant_monthly_long, unmatched_plant_files
 from tsreduce.sources.tables import table
@@ -156,7 +157,7 @@ def availability_factors(spark: SparkSession, tables_dir: str, from_year: int =
     audit.write.mode("errorifexists").parquet(path)
     return (df.filter(F.col("plant_id").isNotNull() & F.col("capacity_mw").isNotNull())
             .select("plant_id", "basin", "year", "month",
-                    (F.col("value_mw") / F.col("capacity_mw")).alias("availability")))
+                    F.try_divide(F.col("value_mw"), F.col("capacity_mw")).alias("availability")))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -272,3 +273,119 @@ def repeat_for_scenarios(other: DataFrame, scenarios: DataFrame) -> DataFrame:
     return (other.select("plant", "month", "availability", F.explode(arr).alias("x"))
             .select(F.col("x.basin").alias("basin"), F.col("x.scenario").alias("scenario"),
                     "plant", "month", "availability"))
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used to test the jobs on small tables).
+
+
+def hydro_input_cte(from_year: int | None = 1980) -> str:
+    """Plant-month cells keyed by the trimmed file stem, matched to the register; basin totals
+    (null when a plant of the basin lacks the month) and tail years."""
+    since = "" if from_year is None else f"WHERE year >= {int(from_year)}"
+    return rf"""
+cells AS (
+    SELECT basin, trim(regexp_extract(file_name, '([^/]*)\.csv$', 1)) AS plant_key, year, month,
+           avg(value_mw) AS value_mw
+    FROM (SELECT DISTINCT basin, file_name, year, month, value_mw FROM plant_monthly {since})
+    GROUP BY ALL
+),
+register AS (
+    SELECT basin, lower(trim(plant_name)) AS match_name, plant_id, plant_name, capacity_mw, attribute FROM plants
+),
+hydro AS (
+    SELECT c.basin, c.plant_key, r.plant_id, coalesce(r.plant_name, c.plant_key) AS plant_name,
+           c.year, c.month, c.value_mw, r.capacity_mw, r.attribute
+    FROM cells c LEFT JOIN register r ON r.basin = c.basin AND r.match_name = lower(c.plant_key)
+),
+plant_counts AS (
+    SELECT basin, count(*) AS n_all, count(*) FILTER (WHERE attribute = 'Existing') AS n_existing
+    FROM (SELECT DISTINCT basin, plant_key, attribute FROM hydro) GROUP BY basin
+),
+totals AS (
+    SELECT a.basin, a.year, a.month,
+           CASE WHEN a.n = c.n_all THEN a.s END AS total_mw,
+           CASE WHEN c.n_existing > 0 AND a.ne = c.n_existing THEN a.se END AS existing_total_mw,
+           a.n AS n_plants
+    FROM (SELECT basin, year, month, sum(value_mw) AS s, count(value_mw) AS n,
+                 sum(value_mw) FILTER (WHERE attribute = 'Existing') AS se,
+                 count(value_mw) FILTER (WHERE attribute = 'Existing') AS ne
+          FROM hydro GROUP BY basin, year, month) a
+    JOIN plant_counts c USING (basin)
+),
+yearly AS (
+    SELECT basin, year, sum(total_mw) AS total_mw FROM totals GROUP BY basin, year
+),
+tails AS (
+    SELECT basin, year, total_mw, n // 20 AS k, n,
+           CASE WHEN total_mw IS NOT NULL AND up <= n // 20 THEN 'min'
+                WHEN total_mw IS NOT NULL AND dn <= n // 20 THEN 'max'
+                ELSE 'body' END AS tail
+    FROM (SELECT *, count(total_mw) OVER (PARTITION BY basin) AS n,
+                 row_number() OVER (PARTITION BY basin ORDER BY total_mw IS NULL, total_mw, year) AS up,
+                 row_number() OVER (PARTITION BY basin ORDER BY total_mw IS NULL, total_mw DESC, year) AS dn
+          FROM yearly)
+)"""
+
+
+INGEST_PLANT_MONTHLY_SQL = f"""WITH {hydro_input_cte(None)}
+SELECT basin, plant_key, plant_id, plant_name, year, month, value_mw FROM hydro"""
+
+DRY_SEASON_AVERAGE_SQL = f"""WITH {hydro_input_cte()}
+SELECT basin, plant_key, year, month, seasonal_year,
+       CASE WHEN dry THEN avg(value_mw) OVER (PARTITION BY basin, plant_key, seasonal_year, dry)
+            ELSE value_mw END AS value_mw
+FROM (SELECT *, CASE WHEN month >= 11 THEN year + 1 ELSE year END AS seasonal_year,
+             month >= 11 OR month <= 6 AS dry
+      FROM hydro)"""
+
+BASIN_TOTALS_SQL = f"""WITH {hydro_input_cte()}
+SELECT basin, year, month, total_mw, existing_total_mw, n_plants FROM totals"""
+
+PRODUCTION_INDICATORS_SQL = f"""WITH {hydro_input_cte()},
+gwh AS (
+    SELECT basin, year, month, total_mw * [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][month] * 24 / 1000 AS gwh
+    FROM totals
+)
+SELECT basin, month, avg(gwh) AS mean_gwh FROM gwh GROUP BY basin, month
+UNION ALL
+SELECT basin, CAST(NULL AS INTEGER), avg(y) FROM (SELECT basin, year, sum(gwh) AS y FROM gwh GROUP BY basin, year)
+GROUP BY basin"""
+
+QUANTILE_BAND_SQL = f"""WITH {hydro_input_cte()}
+SELECT basin, month, quantile_cont(total_mw, 0.0) AS q0, quantile_cont(total_mw, 0.1) AS q10,
+       quantile_cont(total_mw, 0.25) AS q25, quantile_cont(total_mw, 0.75) AS q75,
+       quantile_cont(total_mw, 0.9) AS q90, quantile_cont(total_mw, 1.0) AS q100
+FROM totals WHERE total_mw IS NOT NULL GROUP BY basin, month"""
+
+TAIL_YEARS_SQL = f"""WITH {hydro_input_cte()}
+SELECT basin, year, total_mw, tail FROM tails"""
+
+EXTREME_SCENARIOS_SQL = f"""WITH {hydro_input_cte()}
+SELECT h.basin, t.tail AS scenario, h.plant_id, h.month,
+       {round_decimal_sql('avg(h.value_mw) / min(h.capacity_mw)', 3)} AS availability,
+       min(t.k) / min(t.n) AS probability
+FROM hydro h JOIN tails t USING (basin, year)
+WHERE t.tail <> 'body' AND h.plant_id IS NOT NULL AND h.capacity_mw IS NOT NULL
+GROUP BY h.basin, t.tail, h.plant_id, h.month"""
+
+CLIMATE_CASE_EXPANSION_SQL = f"""WITH {hydro_input_cte()}
+SELECT h.basin, h.plant_key, h.year, h.month, c.case_name,
+       CAST(h.year AS VARCHAR) || '-' || c.case_name AS label, h.value_mw * (1 + c.fraction) AS value_mw
+FROM hydro h CROSS JOIN climate_cases c"""
+
+AVAILABILITY_FACTORS_SQL = f"""WITH {hydro_input_cte()}
+SELECT plant_id, basin, year, month, CASE WHEN capacity_mw <> 0 THEN value_mw / capacity_mw END AS availability
+FROM hydro WHERE plant_id IS NOT NULL AND capacity_mw IS NOT NULL"""
+
+REFERENCE_SQL = {
+    "ingest_plant_monthly": INGEST_PLANT_MONTHLY_SQL,
+    "dry_season_average": DRY_SEASON_AVERAGE_SQL,
+    "basin_totals": BASIN_TOTALS_SQL,
+    "production_indicators": PRODUCTION_INDICATORS_SQL,
+    "quantile_band_feed": QUANTILE_BAND_SQL,
+    "tail_years": TAIL_YEARS_SQL,
+    "extreme_scenarios": EXTREME_SCENARIOS_SQL,
+    "climate_case_expansion": CLIMATE_CASE_EXPANSION_SQL,
+    "availability_factors": AVAILABILITY_FACTORS_SQL,
+}
