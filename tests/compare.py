@@ -33,7 +33,7 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
-    if hasattr(v, "isoformat") and hasattr(v, "year") and hasattr(v, "hour"):
+    if hasattr(v, "isoformat") and hasattr(v, "year"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsreduce.plans.hydro import MONTH_DAYS
-from tsreduce.plans.profile import not_feb29
+from tsreduce.plans.profile import CLEAN_PROFILE_CTE, not_feb29
 from tsreduce.session import new_output_dir
 from tsreduce.sources.hourly import clean_profile
 
@@ -83,3 +83,75 @@ def load_curve_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     real = last.select(*SERIES, "season", "day", "hour", (F.col("value") / F.col("mx")).alias("real"))
     return (syn.join(real, [*SERIES, "season", "day", "hour"], "left")
             .select(*SERIES, "season", "day", "hour", "real", F.col("load_factor").alias("synthetic")))
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used to test the jobs on small tables).
+
+LOAD_SHAPE_CTE = f"""{CLEAN_PROFILE_CTE},
+load_rows AS (
+    SELECT dataset, latitude, longitude, year, season, day, hour, value,
+           max(year) OVER (PARTITION BY dataset, latitude, longitude) AS last_year
+    FROM clean WHERE tech = 'Load' AND NOT (season = 2 AND day = 29)
+),
+recent AS (
+    SELECT dataset, latitude, longitude, year FROM (SELECT DISTINCT dataset, latitude, longitude, year FROM load_rows)
+    QUALIFY row_number() OVER (PARTITION BY dataset, latitude, longitude ORDER BY year DESC) <= 2
+),
+month_ratio AS (
+    SELECT *, m / avg(m) OVER (PARTITION BY dataset, latitude, longitude, year) AS ratio
+    FROM (SELECT l.dataset, l.latitude, l.longitude, l.year, l.season, avg(l.value) AS m
+          FROM load_rows l JOIN recent r USING (dataset, latitude, longitude, year)
+          GROUP BY l.dataset, l.latitude, l.longitude, l.year, l.season)
+),
+hour_ratio AS (
+    SELECT *, h / avg(h) OVER (PARTITION BY dataset, latitude, longitude, season) AS ratio
+    FROM (SELECT dataset, latitude, longitude, season, hour, avg(value) AS h
+          FROM load_rows WHERE year = last_year GROUP BY dataset, latitude, longitude, season, hour)
+),
+coef AS (
+    SELECT dataset, latitude, longitude, 'month' AS kind, CAST(season AS INTEGER) AS position,
+           c / max(c) OVER (PARTITION BY dataset, latitude, longitude) AS coefficient
+    FROM (SELECT dataset, latitude, longitude, season, avg(ratio) AS c FROM month_ratio
+          GROUP BY dataset, latitude, longitude, season)
+    UNION ALL
+    SELECT dataset, latitude, longitude, 'hour', CAST(hour AS INTEGER),
+           c / max(c) OVER (PARTITION BY dataset, latitude, longitude)
+    FROM (SELECT dataset, latitude, longitude, hour, avg(ratio) AS c FROM hour_ratio
+          GROUP BY dataset, latitude, longitude, hour)
+),
+calendar AS (
+    SELECT CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+    FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS d)
+),
+synthetic AS (
+    SELECT dataset, latitude, longitude, season, day, hour,
+           raw / max(raw) OVER (PARTITION BY dataset, latitude, longitude) AS load_factor
+    FROM (SELECT m.dataset, m.latitude, m.longitude, c.month AS season, c.day, h.position AS hour,
+                 m.coefficient * h.coefficient AS raw
+          FROM coef m JOIN calendar c ON c.month = m.position
+          JOIN coef h ON h.dataset = m.dataset AND h.latitude = m.latitude AND h.longitude = m.longitude
+                     AND h.kind = 'hour'
+          WHERE m.kind = 'month')
+)"""
+
+LOAD_SHAPE_COEFFICIENTS_SQL = f"""WITH {LOAD_SHAPE_CTE}
+SELECT dataset, latitude, longitude, kind, position, coefficient FROM coef"""
+
+SYNTHETIC_LOAD_SQL = f"""WITH {LOAD_SHAPE_CTE}
+SELECT dataset, latitude, longitude, season, day, hour, load_factor FROM synthetic"""
+
+LOAD_CURVE_FEED_SQL = f"""WITH {LOAD_SHAPE_CTE},
+real AS (
+    SELECT dataset, latitude, longitude, season, day, hour,
+           value / max(value) OVER (PARTITION BY dataset, latitude, longitude) AS real
+    FROM load_rows WHERE year = last_year
+)
+SELECT s.dataset, s.latitude, s.longitude, s.season, s.day, s.hour, r.real, s.load_factor AS synthetic
+FROM synthetic s LEFT JOIN real r USING (dataset, latitude, longitude, season, day, hour)"""
+
+REFERENCE_SQL = {
+    "load_shape_coefficients": LOAD_SHAPE_COEFFICIENTS_SQL,
+    "synthetic_load": SYNTHETIC_LOAD_SQL,
+    "load_curve_feed": LOAD_CURVE_FEED_SQL,
+}

@@ -32,3 +32,27 @@ def map_points_feed(spark: SparkSession, tables_dir: str, extent=WHOLE_GLOBE) ->
     pts = p.unionByName(s)
     w = Window.partitionBy("kind").orderBy("class", "short_name", "id")
     return pts.withColumn("number", F.row_number().over(w).cast("int"))
+
+
+
+# DuckDB statement of what the job returns with the default extent (used to test the job).
+MAP_POINTS_SQL = """
+WITH plant_points AS (
+    SELECT 'plant' AS kind, plant_id AS id,
+           trim(split_part(split_part(full_name, ' (', 1), ' +', 1)) AS short_name,
+           CASE WHEN attribute = 'Existing' THEN 'existing' ELSE 'planned' END AS class,
+           latitude, longitude,
+           CASE WHEN max(size) OVER () = min(size) OVER () THEN 13.0
+                ELSE 6 + (size - min(size) OVER ()) / (max(size) OVER () - min(size) OVER ()) * 14 END AS marker
+    FROM plants WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+),
+points AS (
+    SELECT * FROM plant_points
+    UNION ALL
+    SELECT 'station', station_id, name, 'station', latitude, longitude, CAST(NULL AS DOUBLE)
+    FROM stations WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY kind ORDER BY class, short_name, id) AS INTEGER) AS number
+FROM points"""
+
+REFERENCE_SQL = {"map_points_feed": MAP_POINTS_SQL}

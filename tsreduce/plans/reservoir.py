@@ -142,3 +142,89 @@ def reservoir_smoothing(spark: SparkSession, tables_dir: str, half_widths=None,
     path = out_dir or new_output_dir(spark, "reservoir_schedule")
     result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs return (used to test the jobs on small tables).
+
+INFLOW_CTE = """
+inflow_cells AS (
+    SELECT reservoir_id, year, month, day, CAST(hour AS INTEGER) AS hour, max(v) AS inflow
+    FROM (SELECT reservoir_id, year, month, day, unnest(range(24)) AS hour,
+                 unnest([HOURS]) AS v
+          FROM inflow_hourly WHERE NOT (month = 2 AND day = 29))
+    GROUP BY reservoir_id, year, month, day, hour
+),
+inflow AS (
+    SELECT reservoir_id, year, month, day, hour,
+           CAST(row_number() OVER (PARTITION BY reservoir_id, year ORDER BY month, day, hour) - 1 AS INTEGER) AS t,
+           inflow
+    FROM inflow_cells
+)""".replace("HOURS", "h00, h01, h02, h03, h04, h05, h06, h07, h08, h09, h10, h11, h12, h13, h14, h15, h16, h17, h18, h19, h20, h21, h22, h23")
+
+INGEST_INFLOW_SQL = f"""WITH {INFLOW_CTE}
+SELECT reservoir_id, year, month, day, hour, t, inflow FROM inflow"""
+
+INFLOW_VARIABILITY_SQL = f"""WITH {INFLOW_CTE},
+x AS (
+    SELECT reservoir_id, year, t, coalesce(inflow, 0) AS x,
+           count(*) OVER (PARTITION BY reservoir_id, year) AS n
+    FROM inflow
+),
+hourly AS (
+    SELECT reservoir_id, year, coalesce(sum(abs(x - prev)), 0) AS hourly_change
+    FROM (SELECT *, lag(x) OVER (PARTITION BY reservoir_id, year ORDER BY t) AS prev FROM x)
+    GROUP BY reservoir_id, year
+),
+blocks AS (
+    SELECT reservoir_id, year, floor(t / ceil(n / 4.0)) AS block, sum(x) AS d
+    FROM x GROUP BY reservoir_id, year, block
+),
+block AS (
+    SELECT reservoir_id, year, coalesce(sum(abs(d - prev)), 0) AS block_change
+    FROM (SELECT *, lag(d) OVER (PARTITION BY reservoir_id, year ORDER BY block) AS prev FROM blocks)
+    GROUP BY reservoir_id, year
+)
+SELECT reservoir_id, year, hourly_change, block_change, hourly_change + block_change AS score
+FROM hourly JOIN block USING (reservoir_id, year)"""
+
+RESERVOIR_SEASON_TOTALS_SQL = f"""WITH {INFLOW_CTE}
+SELECT i.reservoir_id, i.year, s.season, coalesce(sum(i.inflow), 0) AS total, count(*) AS hours
+FROM inflow i JOIN (SELECT DISTINCT month, season FROM season_map WHERE scheme = 'wet_dry') s USING (month)
+GROUP BY i.reservoir_id, i.year, s.season"""
+
+FLAT_RELEASE_AUDIT_SQL = f"""WITH {INFLOW_CTE},
+x AS (
+    SELECT reservoir_id, year, t, coalesce(inflow, 0) AS x,
+           avg(coalesce(inflow, 0)) OVER (PARTITION BY reservoir_id, year) AS release
+    FROM inflow
+),
+s AS (
+    SELECT x.*, (r.storage_max_mwh + r.storage_min_mwh) / 2 AS s0,
+           sum(x - release) OVER (PARTITION BY reservoir_id, year ORDER BY t
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+           first_value(x - release) OVER (PARTITION BY reservoir_id, year ORDER BY t) AS first_step,
+           r.storage_min_mwh, r.storage_max_mwh, r.capacity_mw, r.min_release_mw, r.peak_hours
+    FROM x JOIN reservoirs r USING (reservoir_id)
+),
+g AS (
+    SELECT reservoir_id, year, min(release) AS release, min(s0 + cum - first_step) AS min_storage,
+           max(s0 + cum - first_step) AS max_storage, arg_max(s0 + cum - first_step, t) AS s_last,
+           min(first_step) AS first_step, min(s0) AS s0, min(storage_min_mwh) AS smin,
+           min(storage_max_mwh) AS smax, min(capacity_mw) AS cap, min(min_release_mw) AS floor_mw,
+           min(len(peak_hours)) AS n_peak
+    FROM s GROUP BY reservoir_id, year
+)
+SELECT reservoir_id, year, release, min_storage, max_storage,
+       min_storage >= smin AND max_storage <= smax AS storage_ok,
+       release <= cap AS capacity_ok,
+       n_peak = 0 OR release >= floor_mw AS floor_ok,
+       s_last + first_step - s0 AS end_minus_start
+FROM g"""
+
+REFERENCE_SQL = {
+    "ingest_inflow": INGEST_INFLOW_SQL,
+    "inflow_variability": INFLOW_VARIABILITY_SQL,
+    "reservoir_season_totals": RESERVOIR_SEASON_TOTALS_SQL,
+    "flat_release_audit": FLAT_RELEASE_AUDIT_SQL,
+}

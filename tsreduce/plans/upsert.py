@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tsreduce.functions.columns import utc_date
 from tsreduce.operators.dedup import latest_delivery
+from tsreduce.plans.profile import CLEAN_PROFILE_CTE
 from tsreduce.session import new_output_dir
 from tsreduce.sources.hourly import KEY, SERIES, with_calendar, zone_lookup
 from tsreduce.sources.tables import table
@@ -77,3 +78,11 @@ def incremental_hourly_upsert(spark: SparkSession, tables_dir: str, table_dir: s
     root = table_dir or new_output_dir(spark, "profile_upsert")
     apply_batches(table(spark, tables_dir, "hourly_series"), root, batches_per_commit)
     return current_table(spark, root, table(spark, tables_dir, "locations"))
+
+
+
+# DuckDB statement of the final table: the clean profile with the winning delivery time.
+UPSERTED_PROFILE_SQL = f"""WITH {CLEAN_PROFILE_CTE}
+SELECT dataset, tech, latitude, longitude, ts, zone, year, season, day, hour, value, loaded_at FROM clean"""
+
+REFERENCE_SQL = {"incremental_hourly_upsert": UPSERTED_PROFILE_SQL}

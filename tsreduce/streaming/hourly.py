@@ -9,22 +9,22 @@ No watermark is used: late corrections weeks after the hour must still win.
 
 from __future__ import annotations
 
-import sys
-
 import os
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tsreduce.functions.columns import nan_to_null, utc_date
+from tsreduce.plans.payloads import PARSED_PAYLOADS_SQL
+from tsreduce.plans.profile import CLEAN_PROFILE_CTE
 from tsreduce.session import new_output_dir
 from tsreduce.sources.payloads import COLUMNS, KEY as PAYLOAD_KEY, failed_answers, ok_answers, parse_answers
 
-from pyspark import cloudpickle
-
 # Ship this module's functions to the Python workers by value, so the package need not be
 # installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -173,3 +173,27 @@ def stream_payload_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     _run(agg.writeStream.outputMode("update").foreachBatch(_append_changes(changes)),
          os.path.join(root, "checkpoint"), changes)
     return current_rows(spark, changes, PAYLOAD_KEY).select(*COLUMNS)
+
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of the final tables after the whole input was read as a stream.
+
+LATEST_DELIVERY_SQL = f"""WITH {CLEAN_PROFILE_CTE}
+SELECT dataset, tech, latitude, longitude, ts, value, loaded_at, n_deliveries
+FROM (SELECT *, count(*) OVER (PARTITION BY dataset, tech, latitude, longitude, ts) AS n_deliveries,
+             row_number() OVER (PARTITION BY dataset, tech, latitude, longitude, ts
+                                ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+      FROM deliveries)
+WHERE rn = 1"""
+
+DAILY_SERIES_TOTALS_SQL = f"""WITH {CLEAN_PROFILE_CTE}
+SELECT dataset, tech, latitude, longitude, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS date,
+       coalesce(sum(value), 0) AS total, count(*) AS hours, count(*) FILTER (WHERE value IS NULL) AS nulls
+FROM latest GROUP BY dataset, tech, latitude, longitude, date"""
+
+REFERENCE_SQL = {
+    "stream_hourly_upsert": LATEST_DELIVERY_SQL,
+    "stream_daily_totals": DAILY_SERIES_TOTALS_SQL,
+    "stream_payload_ingest": PARSED_PAYLOADS_SQL,
+}
