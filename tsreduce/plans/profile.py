@@ -448,7 +448,7 @@ totals AS (
 ),
 stats AS (
     SELECT dataset, tech, latitude, longitude,
-           quantile_cont(CAST(total AS DECIMAL(38, 3)), 0.5) AS median,
+           quantile_cont(CAST(total AS DECIMAL(38, 4)), 0.5) AS median,
            stddev_samp(total) AS std
     FROM totals GROUP BY dataset, tech, latitude, longitude
 )
@@ -456,7 +456,7 @@ SELECT t.dataset, t.tech, t.latitude, t.longitude, t.year AS year_repr, t.total,
        CAST(s.median AS DOUBLE) AS median, s.std
 FROM totals t JOIN stats s USING (dataset, tech, latitude, longitude)
 QUALIFY row_number() OVER (PARTITION BY t.dataset, t.tech, t.latitude, t.longitude
-                           ORDER BY abs(CAST(t.total AS DECIMAL(38, 3)) - s.median), t.year) = 1"""
+                           ORDER BY abs(CAST(t.total AS DECIMAL(38, 4)) - s.median), t.year) = 1"""
 
 DATASET_OVERVIEW_SQL = f"""WITH {REPRESENTATIVE_YEAR_CTE},
 raw_stats AS (

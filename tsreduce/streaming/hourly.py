@@ -69,8 +69,9 @@ def _run(query_builder, checkpoint: str, sink: str):
 
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch replayed after a failure rewrites its own folder, so a replay is a no-op.
         target = os.path.join(path, f"batch_id={batch_id}")
-        batch.write.mode("append").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
 
     return write
 
