@@ -32,10 +32,13 @@ def test_best_weight_matches_brute_force(spark):
         l, a1, a2 = rng.random(n), rng.random(n), rng.random(n)
         if g % 4 == 0:
             a2[: n // 2] = a1[: n // 2]  # rows where both days agree add a constant
+        if g == 5:
+            a2 = a1.copy()  # curves that agree everywhere
         truth[g] = (l, a1, a2, d)
         rows += [(g, float(x), float(y), float(z), d) for x, y, z in zip(l, a1, a2)]
     df = spark.createDataFrame(rows, "g int, l double, a1 double, a2 double, D int")
-    got = {r.g: r for r in best_weight(df, ["g"]).collect()}
+    groups = df.groupBy("g").agg(F.first("D").alias("D"), F.sum(F.abs(F.col("l") - F.col("a1"))).alias("T"))
+    got = {r.g: r for r in best_weight(df, groups, ["g"]).collect()}
     assert set(got) == set(truth)
     for g, (l, a1, a2, d) in truth.items():
         assert got[g].err == pytest.approx(exact_min(l, a1, a2, d), abs=1e-9)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsreduce.functions.columns import nan_to_null
@@ -15,19 +15,14 @@ def latest_delivery(df: DataFrame, keys: Sequence[str], value: str = "value",
     """One row per key: the latest ``loaded_at``; on equal ``loaded_at`` the larger value, with
     null and NaN losing. NaN becomes null. Adds ``n_deliveries`` (input rows of the key).
 
-    A single aggregation on the full key: the shuffle is spread over every key, so a hot
-    dataset cannot gather in one task, and partial aggregation drops repeats before the shuffle.
+    One shuffle on the full key and a sort within it (a ranking window). A key holds only the
+    deliveries of one series-hour, so no key can be hot whatever the dataset sizes; a struct
+    ``max`` would need a sort-based aggregation with a second sort before the shuffle.
     """
     v = nan_to_null(F.col(value))
-    ordering = F.struct(
-        F.col(loaded_at).alias("loaded_at"),
-        v.isNotNull().alias("ok"),
-        v.alias("value"),
-    )
-    return (
-        df.select(*keys, ordering.alias("_o"))
-        .groupBy(*keys)
-        .agg(F.max("_o").alias("_o"), F.count(F.lit(1)).alias("n_deliveries"))
-        .select(*keys, F.col("_o.value").alias(value), F.col("_o.loaded_at").alias(loaded_at),
-                "n_deliveries")
-    )
+    by_key = Window.partitionBy(*keys)
+    order = by_key.orderBy(F.col(loaded_at).desc(), v.isNotNull().desc(), v.desc())
+    ranked = df.select(*keys, v.alias(value), F.col(loaded_at).alias(loaded_at),
+                       F.row_number().over(order).alias("_rank"),
+                       F.count(F.lit(1)).over(by_key).alias("n_deliveries"))
+    return ranked.filter(F.col("_rank") == 1).select(*keys, value, loaded_at, "n_deliveries")

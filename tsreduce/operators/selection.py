@@ -16,29 +16,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def best_weight(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Rows ``(*group, l, a1, a2, D)`` -> per group the weight ``w`` of a1 in [0, D] and the
-    smallest error ``err``."""
+def best_weight(rows: DataFrame, groups: DataFrame, group: list[str]) -> DataFrame:
+    """Per group the weight ``w`` of a1 in [0, D] with the smallest error ``err``.
+
+    ``rows``   ``(*group, l, a1, a2, D)``: every (feature, bin) cell of the group's season;
+    ``groups`` ``(*group, D, T)`` with T = sum over the same cells of |l - a1|, one row per group.
+
+    Cells where both curves agree (g = 0, e.g. both days entirely above a threshold) add the
+    constant |l - a1|; their sum is T minus the same sum over the other cells, so only cells with a
+    breakpoint are sorted. The two ends 0 and D come from ``groups``, so a group whose curves agree
+    everywhere is kept too.
+    """
     l, a1, a2, d = F.col("l"), F.col("a1"), F.col("a2"), F.col("D").cast("double")
     g = a1 - a2
-    r = l - a2
-    nz = g != 0
-    pts = rows.filter(F.col("D") > 0).select(
-        *group, d.alias("D"),
-        F.when(nz, d * r / F.when(nz, g).otherwise(F.lit(1.0))).otherwise(F.lit(0.0)).alias("x"),
-        F.when(nz, F.abs(g) / d).otherwise(F.lit(0.0)).alias("wt"),
-        F.when(nz, F.lit(0.0)).otherwise(F.abs(r)).alias("c"),
-    )
-    ends = (pts.select(*group, "D").distinct()
-            .select(*group, "D", F.explode(F.array(F.lit(0.0), F.col("D"))).alias("x"),
-                    F.lit(0.0).alias("wt"), F.lit(0.0).alias("c")))
+    pts = (rows.filter((F.col("D") > 0) & (g != 0))
+           .select(*group, d.alias("D"), (d * (l - a2) / g).alias("x"), (F.abs(g) / d).alias("wt"),
+                   F.abs(l - a1).alias("e1")))
+    live = groups.filter(F.col("D") > 0)
+    ends = live.select(*group, F.col("D").cast("double").alias("D"),
+                       F.explode(F.array(F.lit(0.0), F.col("D").cast("double"))).alias("x"),
+                       F.lit(0.0).alias("wt"), F.lit(0.0).alias("e1"))
     allp = pts.unionByName(ends)
     whole = Window.partitionBy(*group)
     run = Window.partitionBy(*group).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = F.col("x")
     gl, sl = F.sum("wt").over(run), F.sum(F.col("wt") * x).over(run)
-    gt, st, ct = F.sum("wt").over(whole), F.sum(F.col("wt") * x).over(whole), F.sum("c").over(whole)
-    ev = allp.select(*group, "D", x, (ct + x * gl - sl + (st - sl) - x * (gt - gl)).alias("err"))
+    gt, st = F.sum("wt").over(whole), F.sum(F.col("wt") * x).over(whole)
+    ev = allp.select(*group, "D", x, (x * gl - sl + (st - sl) - x * (gt - gl)).alias("var"),
+                     F.sum("e1").over(whole).alias("e1"))
     ev = ev.filter((x >= 0) & (x <= F.col("D")))
-    return ev.groupBy(*group).agg(F.min_by("x", "err").alias("w"), F.min("err").alias("err"),
-                                  F.first("D").alias("D"))
+    best = ev.groupBy(*group).agg(F.min_by("x", "var").alias("w"), F.min("var").alias("var"),
+                                  F.first("e1").alias("e1"))
+    return (best.join(live.select(*group, "T", "D"), group)
+            .select(*group, "w", (F.col("var") + F.col("T") - F.col("e1")).alias("err"),
+                    F.col("D").cast("double").alias("D")))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tsreduce.operators.joins import lookup_join
 from tsreduce.plans.profile import REPRESENTATIVE_YEAR_CTE, not_feb29, representative_years
 from tsreduce.session import new_output_dir
-from tsreduce.sources.hourly import clean_profile
+from tsreduce.functions.columns import utc_year
+from tsreduce.sources.hourly import clean_hourly
+from tsreduce.sources.tables import table
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +28,18 @@ HOUR = ["dataset", "season", "day", "hour"]
 
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows of the representative year of every dataset (not written)."""
-    clean = clean_profile(spark, tables_dir)
+    """Feature rows of the representative year of every dataset (not written).
+
+    All deliveries of one series-hour share its timestamp, hence its year, so the raw rows are
+    cut to the representative year before the latest-delivery shuffle: only the chosen year of
+    each dataset is reduced a second time, not the whole history.
+    """
     chosen = representative_years(spark, tables_dir)
-    rows = (lookup_join(clean, chosen, on="dataset", how="inner")
-            .filter((F.col("year") == F.col("repr_year")) & not_feb29() & F.col("zone").isNotNull()))
+    raw = table(spark, tables_dir, "hourly_series")
+    in_year = (lookup_join(raw, chosen, on="dataset", how="inner")
+               .filter(utc_year("ts") == F.col("repr_year")).drop("repr_year"))
+    clean = clean_hourly(in_year, table(spark, tables_dir, "locations"))
+    rows = clean.filter(not_feb29() & F.col("zone").isNotNull())
     return (rows.groupBy("dataset", "year", "tech", "zone", "season", "day", "hour")
             .agg(F.avg("value").alias("value"))
             .select("dataset", "year", F.concat_ws("_", "tech", "zone").alias("feature"), "tech", "zone",

@@ -155,13 +155,23 @@ def dense_shares(inp: SelectionInputs) -> DataFrame:
             .select("dataset", "feature", "season", "day", "b", "l", F.coalesce("a", F.lit(0.0)).alias("a")))
 
 
+def day_totals(dense: DataFrame) -> DataFrame:
+    """Per candidate day: D and T = sum over the season's cells of |l - a| (its error alone)."""
+    return (dense.groupBy("dataset", "season", "day")
+            .agg(F.first("D").alias("D"), F.sum(F.abs(F.col("l") - F.col("a"))).alias("T")))
+
+
 def two_day_choice(inp: SelectionInputs) -> DataFrame:
     dense = materialize(dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D"))
     k = ["dataset", "feature", "season", "b"]
     p = (dense.select(*k, F.col("day").alias("day_1"), "l", "D", F.col("a").alias("a1"))
          .join(dense.select(*k, F.col("day").alias("day_2"), F.col("a").alias("a2")), k)
-         .filter(F.col("day_1") < F.col("day_2")))
-    best = best_weight(p, ["dataset", "season", "day_1", "day_2"])
+         .filter((F.col("day_1") < F.col("day_2")) & (F.col("a1") != F.col("a2"))))
+    days = day_totals(dense)
+    pairs = (days.select("dataset", "season", F.col("day").alias("day_1"), "D", "T")
+             .join(days.select("dataset", "season", F.col("day").alias("day_2")), SEASON)
+             .filter(F.col("day_1") < F.col("day_2")))
+    best = best_weight(p, pairs, ["dataset", "season", "day_1", "day_2"])
     return (best.groupBy(*SEASON)
             .agg(F.min_by(F.struct("day_1", "day_2", "w", "D"),
                           F.struct("err", "day_1", "day_2")).alias("s"), F.min("err").alias("error"))
@@ -195,6 +205,7 @@ def optimal_days_of(inp: SelectionInputs, n_days: int = 3, max_rounds: int | Non
     ).select("dataset", "season", "s.day", "s.weight", "error")
     sel = sel.filter(F.col("weight") > 1e-9)
     dense = materialize(dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D"))
+    totals = materialize(day_totals(dense))
     k = ["dataset", "feature", "season", "b"]
     rounds = (n_days - 2) if max_rounds is None else min(n_days - 2, max_rounds)
     for _ in range(rounds):
@@ -203,7 +214,8 @@ def optimal_days_of(inp: SelectionInputs, n_days: int = 3, max_rounds: int | Non
         used = sel.select("dataset", "season", "day")
         cand = dense.join(used, ["dataset", "season", "day"], "left_anti")
         rows = cand.join(mix, k).select(*k, "day", "l", "D", F.col("a").alias("a1"), "a2")
-        best = best_weight(rows, ["dataset", "season", "day"])
+        groups = totals.join(used, ["dataset", "season", "day"], "left_anti")
+        best = best_weight(rows, groups, ["dataset", "season", "day"])
         step = (best.groupBy(*SEASON)
                 .agg(F.min_by(F.struct("day", "w", "D"), F.struct("err", "day")).alias("s"),
                      F.min("err").alias("new_error")))
