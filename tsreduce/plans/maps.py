@@ -20,8 +20,10 @@ def map_points_feed(spark: SparkSession, tables_dir: str, extent=WHOLE_GLOBE) ->
     lon_min, lon_max, lat_min, lat_max = extent
     inside = F.col("longitude").between(lon_min, lon_max) & F.col("latitude").between(lat_min, lat_max)
     plants = table(spark, tables_dir, "plants").filter(inside)
-    all_p = Window.partitionBy(F.lit(1))
-    lo, hi = F.min("size").over(all_p), F.max("size").over(all_p)
+    # Size range over the plants in the extent: one partial aggregation, attached as one row.
+    size_range = plants.agg(F.min("size").alias("lo"), F.max("size").alias("hi"))
+    plants = plants.crossJoin(F.broadcast(size_range))
+    lo, hi = F.col("lo"), F.col("hi")
     marker = F.when(hi == lo, F.lit(13.0)).otherwise(6 + (F.col("size") - lo) / (hi - lo) * 14)
     p = plants.select(F.lit("plant").alias("kind"), F.col("plant_id").alias("id"), short_name().alias("short_name"),
                       F.when(F.col("attribute") == "Existing", "existing").otherwise("planned").alias("class"),
