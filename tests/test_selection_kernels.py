@@ -110,3 +110,20 @@ def test_every_day_with_weight_one_has_no_error(spark):
     mix = sum(vec[d] for d in days) / d_s
     assert float(np.abs(l - mix).sum()) == pytest.approx(0.0, abs=1e-12)
     assert inp.a().filter(F.col("a") > 1).count() == 0
+
+
+def test_wider_beam_never_worse(spark):
+    feat = tiny_features(spark, n_days=10, seed=21)
+    none = spark.createDataFrame([], "dataset string, season int, day int, weight int")
+    inp = SelectionInputs(feat, none, feat, n_bins=6)
+    l, vec, d_s, _ = shares(inp)
+    errors = {}
+    for beam in (1, 4, 45):
+        rows = optimal_days_of(inp, 4, beam=beam).collect()
+        assert len(rows) <= 4
+        assert sum(r.weight for r in rows) == pytest.approx(d_s)
+        mix = sum(r.weight * vec[r.day] for r in rows) / d_s
+        errors[beam] = float(np.abs(l - mix).sum())
+        assert errors[beam] == pytest.approx(rows[0].error, abs=1e-9)
+    assert errors[4] <= errors[1] + 1e-12
+    assert errors[45] <= errors[4] + 1e-12

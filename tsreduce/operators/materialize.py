@@ -1,20 +1,22 @@
 """Cut lineage of an intermediate table that several branches of a job reuse.
 
-The table is written once as Parquet below the session's shared folder (``spark.checkpoint.dir``,
-shared storage on a cluster) and read back: a lost executor never forces a recomputation from the
-raw tables, the plan computes the table in one job (an RDD checkpoint of an unpersisted plan would
-compute it twice), and later readers get column pruning and filter pushdown on the stored file.
+``DataFrame.checkpoint`` writes to the session's reliable checkpoint folder (shared storage on a
+cluster), so a lost executor never forces a recomputation from the raw tables. The table is
+persisted first: the checkpoint's count fills the cache and the checkpoint files are written from
+it, so the plan runs once rather than once for the count and again for the files.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from tsreduce.session import new_output_dir
+from tsreduce.session import ensure_checkpoint_dir
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    spark = df.sparkSession
-    path = new_output_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = df.checkpoint(eager=True)
+    df.unpersist()
+    return stored

@@ -161,17 +161,27 @@ def day_totals(dense: DataFrame) -> DataFrame:
             .agg(F.first("D").alias("D"), F.sum(F.abs(F.col("l") - F.col("a"))).alias("T")))
 
 
-def two_day_choice(inp: SelectionInputs) -> DataFrame:
-    dense = materialize(dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D"))
+def pair_errors(dense: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every pair of candidate days d1 < d2 of a season with its best weight ``w`` of d1 and error."""
     k = ["dataset", "feature", "season", "b"]
     p = (dense.select(*k, F.col("day").alias("day_1"), "l", "D", F.col("a").alias("a1"))
          .join(dense.select(*k, F.col("day").alias("day_2"), F.col("a").alias("a2")), k)
          .filter((F.col("day_1") < F.col("day_2")) & (F.col("a1") != F.col("a2"))))
-    days = day_totals(dense)
-    pairs = (days.select("dataset", "season", F.col("day").alias("day_1"), "D", "T")
-             .join(days.select("dataset", "season", F.col("day").alias("day_2")), SEASON)
+    pairs = (totals.select("dataset", "season", F.col("day").alias("day_1"), "D", "T")
+             .join(totals.select("dataset", "season", F.col("day").alias("day_2")), SEASON)
              .filter(F.col("day_1") < F.col("day_2")))
-    best = best_weight(p, pairs, ["dataset", "season", "day_1", "day_2"])
+    return best_weight(p, pairs, ["dataset", "season", "day_1", "day_2"])
+
+
+def candidate_shares(inp: SelectionInputs) -> tuple[DataFrame, DataFrame]:
+    """Dense shares with the season length D, and each candidate day's own totals."""
+    dense = materialize(dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D"))
+    return dense, materialize(day_totals(dense))
+
+
+def two_day_choice(inp: SelectionInputs) -> DataFrame:
+    dense, totals = candidate_shares(inp)
+    best = pair_errors(dense, totals)
     return (best.groupBy(*SEASON)
             .agg(F.min_by(F.struct("day_1", "day_2", "w", "D"),
                           F.struct("err", "day_1", "day_2")).alias("s"), F.min("err").alias("error"))
@@ -187,56 +197,71 @@ def select_two_days(spark: SparkSession, tables_dir: str, n_bins: int = 30) -> D
         "dataset", "season", "day_1", "day_2", "weight_1", "weight_2", "error")
 
 
-def optimal_days_of(inp: SelectionInputs, n_days: int = 3, max_rounds: int | None = None) -> DataFrame:
+def optimal_days_of(inp: SelectionInputs, n_days: int = 3, beam: int = 8,
+                    max_rounds: int | None = None) -> DataFrame:
     """N days per season with real weights summing to d_s.
 
-    N = 1 and N = 2 are exact. Beyond two days each further day is added greedily: for every
-    unused day the best split between it and the current mix is found exactly by the same
-    kernel, and the day with the smallest error joins (heuristic; the error is reported).
+    N = 1 and N = 2 are exact. Beyond two days a beam search runs: the ``beam`` best pairs of
+    each season are extended one day per round; for every start and every unused day the best
+    split between that day and the start's current mix is found exactly by the weight kernel,
+    and the day with the smallest error joins that start. The best start of the season wins
+    (a heuristic beyond two days; the error is reported). All seasons and starts run in the same
+    jobs, keyed by ``start``.
     """
     if n_days <= 1:
         one = best_single_day_of(inp)
         return one.select("dataset", "season", "day", F.col("weight").cast("double").alias("weight"),
                           "error", F.lit(1).alias("n_days"))
-    pair = materialize(two_day_choice(inp))
-    sel = pair.select("dataset", "season", F.explode(F.array(
-        F.struct(F.col("day_1").alias("day"), F.col("w_1").alias("weight")),
-        F.struct(F.col("day_2").alias("day"), F.col("w_2").alias("weight")))).alias("s"), "error"
-    ).select("dataset", "season", "s.day", "s.weight", "error")
-    sel = sel.filter(F.col("weight") > 1e-9)
-    dense = materialize(dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D"))
-    totals = materialize(day_totals(dense))
+    dense, totals = candidate_shares(inp)
+    pairs = pair_errors(dense, totals)
+    width = beam if n_days > 2 else 1
+    ranked = Window.partitionBy(*SEASON).orderBy("err", "day_1", "day_2")
+    starts = materialize(pairs.withColumn("start", F.row_number().over(ranked)).filter(F.col("start") <= width))
+    start_key = [*SEASON, "start"]
+    sel = starts.select(*start_key, F.explode(F.array(
+        F.struct(F.col("day_1").alias("day"), F.col("w").alias("weight")),
+        F.struct(F.col("day_2").alias("day"), (F.col("D") - F.col("w")).alias("weight")))).alias("s"),
+        F.col("err").alias("error")
+    ).select(*start_key, "s.day", "s.weight", "error")
+    sel = materialize(sel.filter(F.col("weight") > 1e-9))
+    keys = starts.select(*start_key)
     k = ["dataset", "feature", "season", "b"]
     rounds = (n_days - 2) if max_rounds is None else min(n_days - 2, max_rounds)
     for _ in range(rounds):
-        mix = (dense.join(sel.select("dataset", "season", "day", "weight"), ["dataset", "season", "day"])
-               .groupBy(*k).agg((F.sum(F.col("weight") * F.col("a")) / F.first("D")).alias("a2")))
-        used = sel.select("dataset", "season", "day")
-        cand = dense.join(used, ["dataset", "season", "day"], "left_anti")
-        rows = cand.join(mix, k).select(*k, "day", "l", "D", F.col("a").alias("a1"), "a2")
-        groups = totals.join(used, ["dataset", "season", "day"], "left_anti")
-        best = best_weight(rows, groups, ["dataset", "season", "day"])
-        step = (best.groupBy(*SEASON)
+        mix = (dense.join(sel.select(*start_key, "day", "weight"), ["dataset", "season", "day"])
+               .groupBy(*start_key, "feature", "b")
+               .agg((F.sum(F.col("weight") * F.col("a")) / F.first("D")).alias("a2")))
+        used = sel.select(*start_key, "day")
+        cand = dense.join(keys, SEASON).join(used, [*start_key, "day"], "left_anti")
+        rows = cand.join(mix, [*start_key, "feature", "b"]).select(
+            *start_key, "day", "l", "D", F.col("a").alias("a1"), "a2")
+        groups = totals.join(keys, SEASON).join(used, [*start_key, "day"], "left_anti")
+        best = best_weight(rows, groups, [*start_key, "day"])
+        step = (best.groupBy(*start_key)
                 .agg(F.min_by(F.struct("day", "w", "D"), F.struct("err", "day")).alias("s"),
                      F.min("err").alias("new_error")))
-        cur = sel.groupBy(*SEASON).agg(F.first("error").alias("error"))
-        step = step.join(cur, SEASON).filter(F.col("new_error") < F.col("error") - 1e-12)
-        scale = step.select(*SEASON, ((F.col("s.D") - F.col("s.w")) / F.col("s.D")).alias("f"),
+        cur = sel.groupBy(*start_key).agg(F.first("error").alias("error"))
+        step = step.join(cur, start_key).filter(F.col("new_error") < F.col("error") - 1e-12)
+        scale = step.select(*start_key, ((F.col("s.D") - F.col("s.w")) / F.col("s.D")).alias("f"),
                             "new_error", F.col("s.day").alias("new_day"), F.col("s.w").alias("new_w"))
-        kept = (sel.join(scale, SEASON, "left")
-                .select("dataset", "season", "day",
-                        (F.col("weight") * F.coalesce("f", F.lit(1.0))).alias("weight"),
+        kept = (sel.join(scale, start_key, "left")
+                .select(*start_key, "day", (F.col("weight") * F.coalesce("f", F.lit(1.0))).alias("weight"),
                         F.coalesce("new_error", "error").alias("error")))
-        added = scale.select("dataset", "season", F.col("new_day").alias("day"),
-                             F.col("new_w").alias("weight"), F.col("new_error").alias("error"))
+        added = scale.select(*start_key, F.col("new_day").alias("day"), F.col("new_w").alias("weight"),
+                             F.col("new_error").alias("error"))
         sel = materialize(kept.unionByName(added).filter(F.col("weight") > 1e-9))
+    final = sel.groupBy(*start_key).agg(F.first("error").alias("error"))
+    pick = Window.partitionBy(*SEASON).orderBy("error", "start")
+    chosen = final.withColumn("r", F.row_number().over(pick)).filter(F.col("r") == 1).select(*start_key)
+    out = sel.join(chosen, start_key, "left_semi").drop("start")
     n = Window.partitionBy(*SEASON)
-    return sel.withColumn("n_days", F.count(F.lit(1)).over(n))
+    return out.withColumn("n_days", F.count(F.lit(1)).over(n))
 
 
-def select_days_optimal(spark: SparkSession, tables_dir: str, n_days: int = 3, n_bins: int = 30) -> DataFrame:
+def select_days_optimal(spark: SparkSession, tables_dir: str, n_days: int = 3, n_bins: int = 30,
+                        beam: int = 8) -> DataFrame:
     """Per dataset and season: N days and weights (sum d_s) minimising the duration-curve error."""
-    return optimal_days_of(SelectionInputs.classic(spark, tables_dir, n_bins), n_days).select(
+    return optimal_days_of(SelectionInputs.classic(spark, tables_dir, n_bins), n_days, beam).select(
         "dataset", "season", "day", "weight",
         F.bround("weight", 0).cast("int").alias("weight_int"), "error", "n_days")
 
