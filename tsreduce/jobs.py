@@ -71,6 +71,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "basin_totals": hydro.basin_totals,
     "production_indicators": hydro.production_indicators,
     "quantile_band_feed": hydro.quantile_band_feed,
+    "scenario_band_feed": hydro.scenario_band_feed,
     "tail_years": hydro.tail_years,
     "extreme_scenarios": hydro.extreme_scenarios,
     "climate_case_expansion": hydro.climate_case_expansion,

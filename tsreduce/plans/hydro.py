@@ -84,13 +84,39 @@ def production_indicators(spark: SparkSession, tables_dir: str, from_year: int =
     return monthly.unionByName(yearly)
 
 
+# Levels of the yearly spread band: percentiles 0, 10, 25, 75, 90 and 100 of monthly totals.
+BAND_LEVELS = [("q0", 0.0), ("q10", 0.1), ("q25", 0.25), ("q75", 0.75), ("q90", 0.9), ("q100", 1.0)]
+
+
+def band_of(totals: DataFrame) -> DataFrame:
+    """Per (basin, month) the band levels over years with a total (linear interpolation)."""
+    tot = totals.filter(F.col("total_mw").isNotNull())
+    q = F.percentile("total_mw", F.array(*[F.lit(p) for _, p in BAND_LEVELS]))
+    return (tot.groupBy("basin", "month").agg(q.alias("q"))
+            .select("basin", "month", *[F.col("q")[i].alias(n) for i, (n, _) in enumerate(BAND_LEVELS)]))
+
+
 def quantile_band_feed(spark: SparkSession, tables_dir: str, from_year: int = 1980) -> DataFrame:
     """Spread of monthly basin totals over years: min, 10, 25, 75, 90 % and max."""
-    tot = basin_totals(spark, tables_dir, from_year).filter(F.col("total_mw").isNotNull())
-    q = F.percentile("total_mw", F.array(*[F.lit(p) for p in (0.0, 0.1, 0.25, 0.75, 0.9, 1.0)]))
-    names = ["q0", "q10", "q25", "q75", "q90", "q100"]
-    return (tot.groupBy("basin", "month").agg(q.alias("q"))
-            .select("basin", "month", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]))
+    return band_of(basin_totals(spark, tables_dir, from_year))
+
+
+def scenario_band_feed(spark: SparkSession, tables_dir: str, k: int = 3, divisor: int = 20,
+                       from_year: int = 1980) -> DataFrame:
+    """The table behind the hydro band chart, long: per basin and month the band levels of the
+    monthly totals over years (kind 'band', name q0 .. q100) and the monthly totals of each
+    representative scenario year (kind 'scenario', name low / medium / high, with its year)."""
+    totals = materialize(basin_totals(spark, tables_dir, from_year))
+    band = band_of(totals)
+    levels = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("value")) for n, _ in BAND_LEVELS])
+    band_rows = band.select("basin", "month", F.explode(levels).alias("x")).select(
+        "basin", "month", F.lit("band").alias("kind"), F.col("x.name").alias("name"),
+        F.lit(None).cast("int").alias("year"), F.col("x.value").alias("value"))
+    reps = representatives_of(totals, kmeans_years_of(totals, tails_of(totals, divisor), k))
+    scenario_rows = (totals.join(reps.select("basin", "year", "scenario"), ["basin", "year"])
+                     .select("basin", "month", F.lit("scenario").alias("kind"), F.col("scenario").alias("name"),
+                             "year", F.col("total_mw").alias("value")))
+    return band_rows.unionByName(scenario_rows)
 
 
 def tails_of(totals: DataFrame, divisor: int = 20) -> DataFrame:
