@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsreduce.operators.joins import lookup_join
+from tsreduce.operators.materialize import materialize
 from tsreduce.plans.profile import REPRESENTATIVE_YEAR_CTE, not_feb29, representative_years
 from tsreduce.session import new_output_dir
 from tsreduce.functions.columns import utc_year
@@ -120,7 +121,7 @@ def feature_means_of(feat_rest: DataFrame) -> DataFrame:
 
 def feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and non-null count of each feature after the special days are removed."""
-    feat = features(spark, tables_dir)
+    feat = materialize(features(spark, tables_dir))
     return feature_means_of(without_special_days(feat, special_days_of(feat)))
 
 
@@ -143,7 +144,7 @@ def interactions_of(feat_rest: DataFrame) -> DataFrame:
 
 def interaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise centred products of the features, special days removed."""
-    feat = features(spark, tables_dir)
+    feat = materialize(features(spark, tables_dir))
     return interactions_of(without_special_days(feat, special_days_of(feat)))
 
 
@@ -180,7 +181,7 @@ def heatmap_of(daily: DataFrame) -> DataFrame:
 
 def heatmap_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals per feature with day positions and season-start marks for a heat map."""
-    return heatmap_of(daily_totals_of(features(spark, tables_dir)))
+    return heatmap_of(materialize(daily_totals_of(features(spark, tables_dir))))
 
 
 def boxplot_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsreduce.functions.columns import time_only, utc_year
+from tsreduce.operators.dedup import latest_delivery
 from tsreduce.operators.joins import lookup_join
 from tsreduce.session import new_output_dir
 from tsreduce.sources.hourly import (
@@ -209,29 +210,28 @@ def representative_year_cf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per dataset: span, series, zones, raw and clean rows, nulls, representative year."""
+    """One row per dataset: span, series, zones, raw and clean rows, nulls, representative year.
+
+    Everything but the representative year comes from one latest-delivery pass: every raw row
+    belongs to exactly one clean key, so raw rows are the sum of deliveries per key, and the span
+    and series are those of the clean keys.
+    """
     raw = table(spark, tables_dir, "hourly_series")
-    per_series = (raw.groupBy(*SERIES)
+    latest = latest_delivery(raw.select(*KEY, "value", "loaded_at"), KEY)
+    zoned = lookup_join(latest, zone_lookup(table(spark, tables_dir, "locations")), on=SERIES, how="left")
+    per_series = (zoned.groupBy(*SERIES, "zone")
                   .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-                       F.count(F.lit(1)).alias("rows")))
-    raw_stats = (per_series.groupBy("dataset")
-                 .agg(utc_year(F.min("first_ts")).alias("first_year"),
-                      utc_year(F.max("last_ts")).alias("last_year"),
-                      F.count(F.lit(1)).alias("n_series"),
-                      F.sum("rows").cast("long").alias("raw_rows")))
-    clean = clean_profile(spark, tables_dir)
-    zones = clean.filter(F.col("zone").isNotNull()).groupBy("dataset", "zone").agg(F.lit(1).alias("one"))
-    zone_counts = zones.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_zones"))
-    clean_stats = (clean.groupBy("dataset")
-                   .agg(F.count(F.lit(1)).alias("clean_rows"),
-                        F.count_if(F.col("value").isNull()).alias("null_rows")))
+                       F.sum("n_deliveries").alias("raw_rows"), F.count(F.lit(1)).alias("clean_rows"),
+                       F.count_if(F.col("value").isNull()).alias("null_rows")))
+    stats = (per_series.groupBy("dataset")
+             .agg(utc_year(F.min("first_ts")).alias("first_year"), utc_year(F.max("last_ts")).alias("last_year"),
+                  F.count(F.lit(1)).alias("n_series"), F.count_distinct("zone").alias("n_zones"),
+                  F.sum("raw_rows").cast("long").alias("raw_rows"), F.sum("clean_rows").cast("long").alias("clean_rows"),
+                  F.sum("null_rows").cast("long").alias("null_rows")))
     repr_year = representative_years(spark, tables_dir)
-    return (raw_stats.join(clean_stats, "dataset", "left")
-            .join(zone_counts, "dataset", "left")
-            .join(repr_year, "dataset", "left")
-            .select("dataset", "first_year", "last_year", "n_series",
-                    F.coalesce("n_zones", F.lit(0)).cast("long").alias("n_zones"),
-                    "raw_rows", "clean_rows", "null_rows", F.col("repr_year").cast("int").alias("repr_year")))
+    return (stats.join(repr_year, "dataset", "left")
+            .select("dataset", "first_year", "last_year", "n_series", "n_zones", "raw_rows", "clean_rows",
+                    "null_rows", F.col("repr_year").cast("int").alias("repr_year")))
 
 
 # ---------------------------------------------------------------------------------------------
