@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import tables
 from pyspark.sql import functions as F
 
-from tsreduce.plans.hydro import basin_totals, quantile_band_feed, representative_years_scenarios, scenario_band_feed
+from tsreduce.plans.hydro import (
+    MONTH_DAYS,
+    basin_totals,
+    quantile_band_feed,
+    representative_years_scenarios,
+    scenario_band_feed,
+    scenario_probabilities,
+    scenario_production,
+    tail_years,
+)
 
 
 def test_scenario_band_feed(spark):
@@ -22,3 +32,31 @@ def test_scenario_band_feed(spark):
     got = feed.filter(F.col("kind") == "scenario").select("basin", "month", "name", "year", "value")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.select("basin", "name").distinct().count() == reps.count()
+
+
+def test_scenario_production(spark):
+    folder = tables("sf0.01")
+    got = {(r.basin, r.scenario, r.month): r for r in scenario_production(spark, folder).collect()}
+    totals = {(r.basin, r.year, r.month): r for r in basin_totals(spark, folder).collect()}
+    reps = representative_years_scenarios(spark, folder).collect()
+    tails = [r for r in tail_years(spark, folder).collect() if r.tail != "body"]
+    probs = {(r.basin, r.scenario): r.probability for r in scenario_probabilities(spark, folder).collect()}
+    members = {}
+    for r in reps:
+        members.setdefault((r.basin, r.scenario), []).append(r.year)
+    for r in tails:
+        members.setdefault((r.basin, r.tail), []).append(r.year)
+    assert {(b, s) for b, s, _ in got} == set(members)
+    for (basin, scenario), years in members.items():
+        for month in range(1, 13):
+            vals = [totals[(basin, y, month)].total_mw for y in years if (basin, y, month) in totals]
+            vals = [v for v in vals if v is not None]
+            row = got.get((basin, scenario, month))
+            if not vals:
+                assert row is None or row.total_mw is None
+                continue
+            mean = sum(vals) / len(vals)
+            assert row.total_mw == pytest.approx(mean)
+            assert row.gwh == pytest.approx(mean * MONTH_DAYS[month - 1] * 24 / 1000)
+            assert row.probability == pytest.approx(probs[(basin, scenario)])
+    assert sum(probs[key] for key in members if key[0] == reps[0].basin) == pytest.approx(1.0)

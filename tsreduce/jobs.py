@@ -79,6 +79,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kmeans_years": hydro.kmeans_years,
     "representative_years_scenarios": hydro.representative_years_scenarios,
     "scenario_probabilities": hydro.scenario_probabilities,
+    "scenario_production": hydro.scenario_production,
     "hydro_scenarios": hydro.hydro_scenarios,
     # synthetic load
     "load_shape_coefficients": load.load_shape_coefficients,

@@ -251,6 +251,29 @@ def scenario_probabilities(spark: SparkSession, tables_dir: str, k: int = 3, div
     return scenario_probabilities_of(reps, tails).select("basin", "scenario", "year", "probability")
 
 
+def scenario_production(spark: SparkSession, tables_dir: str, k: int = 3, divisor: int = 20,
+                        from_year: int = 1980) -> DataFrame:
+    """Monthly production of every hydro scenario per basin, with its probability.
+
+    Cluster scenarios (low / medium / high) take the basin totals of their representative year;
+    the 'min' and 'max' scenarios the mean over their tail years. total_mw and existing_mw are
+    mean MW of all plants and of existing plants; gwh is the energy of total_mw in that month
+    (February always 28 days).
+    """
+    totals = materialize(basin_totals(spark, tables_dir, from_year))
+    tails = tails_of(totals, divisor)
+    reps = representatives_of(totals, kmeans_years_of(totals, tails, k))
+    probs = scenario_probabilities_of(reps, tails).select("basin", "scenario", "probability")
+    members = reps.select("basin", "scenario", "year").unionByName(
+        tails.filter(F.col("tail") != "body").select("basin", F.col("tail").alias("scenario"), "year"))
+    monthly = (totals.join(members, ["basin", "year"])
+               .groupBy("basin", "scenario", "month")
+               .agg(F.avg("total_mw").alias("total_mw"), F.avg("existing_total_mw").alias("existing_mw")))
+    return (monthly.join(probs, ["basin", "scenario"], "left")
+            .select("basin", "scenario", "month", "total_mw", "existing_mw",
+                    (F.col("total_mw") * month_days() * 24 / 1000).alias("gwh"), "probability"))
+
+
 def hydro_scenarios(spark: SparkSession, tables_dir: str, k: int = 3, divisor: int = 20,
                     from_year: int = 1980, out_dir: str | None = None) -> DataFrame:
     """Whole job: availability per scenario, plant and month (hydro and other plants), with
