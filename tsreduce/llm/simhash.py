@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,26 +57,29 @@ class GrayTree:
             ones, zeros = np.bitwise_and.reduceat(value & mask, first), np.bitwise_or.reduceat(value | ~mask, first)
             self.levels.append((ones, ones | ~zeros))
 
-    def near(self, codes: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a place in ``codes`` and a place in the tree's codes within the distance."""
+    def near(self, codes: np.ndarray, distance: int, alike: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a place in ``codes`` and a place in the tree's codes within the distance, with the
+        same first ``alike`` bits."""
+        first = ~np.uint64(0) << np.uint64(_BITS - alike) if alike else np.uint64(0)
         step = max(1, PAIRS // FAN ** 2)
         for start in range(0, len(codes), step):
             code = np.arange(start, min(start + step, len(codes)))
             top = len(self.levels[-1][0])
-            yield from self._down(codes, np.repeat(code, top), np.tile(np.arange(top), len(code)), len(self.levels) - 1, distance)
+            yield from self._down(codes, np.repeat(code, top), np.tile(np.arange(top), len(code)), len(self.levels) - 1, distance, first)
 
-    def _down(self, codes, code, node, level, distance) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _down(self, codes, code, node, level, distance, first) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for at in range(0, len(code), PAIRS):
             c, n = code[at:at + PAIRS], node[at:at + PAIRS]
             value, mask = self.levels[level]
-            close = np.bitwise_count((codes[c] ^ value[n]) & mask[n]) <= distance
+            apart = (codes[c] ^ value[n]) & mask[n]
+            close = (np.bitwise_count(apart) <= distance) & (apart & first == 0)
             c, n = c[close], n[close]
             if not level:
                 yield c, n
             elif len(c):
                 below = (n[:, None] * FAN + np.arange(FAN)).reshape(-1)
                 real = below < len(self.levels[level - 1][0])
-                yield from self._down(codes, np.repeat(c, FAN)[real], below[real], level - 1, distance)
+                yield from self._down(codes, np.repeat(c, FAN)[real], below[real], level - 1, distance, first)
 
 
 def _spanning(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -93,15 +97,16 @@ def _spanning(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndar
     return root
 
 
-def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """For each code the smallest one that it reaches among the codes of its group and those around it.
+def _links(batches: Iterator[pa.RecordBatch], distance: int, alike: int) -> Iterator[pa.RecordBatch]:
+    """For each code the smallest one that it reaches in its group, whose first ``alike`` bits are the same.
 
     Rows are sorted by turn and Gray rank, so a group lies together; groups are searched many at a time.
     """
 
     def settle(rows: np.ndarray) -> pa.RecordBatch:
         prints = rows[:, 2]
-        root = _spanning(len(rows), GrayTree(rows[:, 1].view(np.uint64)).near(rows[:, 1].view(np.uint64), distance))
+        codes = rows[:, 1].view(np.uint64)
+        root = _spanning(len(rows), GrayTree(codes).near(codes, distance, alike))
         linked = root != np.arange(len(rows))
         a, b = prints[linked], prints[root[linked]]
         return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
@@ -153,7 +158,7 @@ def near_pairs(prints: DataFrame, distance: int, largest: int = 20_000) -> DataF
             gray = gray.bitwiseXOR(F.shiftrightunsigned(gray, shift))
         links = (ready.withColumn("gray", gray).repartition("group").sortWithinPartitions("turn", "gray")
                  .select("group", "code", "fingerprint")
-                 .mapInArrow(lambda batches: _links(batches, distance), "a long, b long"))
+                 .mapInArrow(partial(_links, distance=distance, alike=_BITS - free), "a long, b long"))
         found = links if found is None else found.union(links)
         level = None if last else level.join(large, "group", "left_semi").select("fingerprint", "code", "turn")
     return found
