@@ -34,7 +34,11 @@ _AFTER = 1 << 7
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each sampled piece: its hash, that of its stretch of text, and the stretch."""
+    """For each sampled piece: its hash, that of its stretch of text, and the stretch.
+
+    ``sure`` marks stretches that already repeat an earlier one of the same batch, as in periodic
+    texts. They need no comparison, so a piece that fills whole documents does not fill one task.
+    """
     for batch in pieces(batches):
         data, bounds = buffer_of(batch.column("text"))
         if len(data) < LENGTH:
@@ -57,10 +61,13 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = np.diff(np.append(first, len(start)))
         begin, owner = start[first], document[first]
         stretch = hashes.of(begin, begin + windows - 1 + LENGTH)
-        doc_ids = batch.column("doc_id").to_numpy()[owner]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(piece[chosen[first]].view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(doc_ids),
-             pa.array((begin - bounds[owner]) * _AFTER + windows - 1)], names=["piece", "stretch", "doc_id", "span"])
+        rows = np.stack([piece[chosen[first]].view(np.int64), stretch.view(np.int64), batch.column("doc_id").to_numpy()[owner],
+                         (begin - bounds[owner]) * _AFTER + windows - 1])
+        rows = rows[:, np.lexsort(rows[::-1])]
+        same = np.concatenate([[False], (rows[:2, 1:] == rows[:2, :-1]).all(0)])
+        head = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+        sure = (rows[2:] != rows[2:, head]).any(0)  # a repeated row is no repeated text
+        yield pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(sure)], names=["piece", "stretch", "doc_id", "span", "sure"])
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +75,12 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     whose piece ties while the stretch is the first of its kind (``open``)."""
     head = np.zeros((0, 5), np.int64)  # the last first-of-its-kind, and whether it was already told
     for batch in batches:
-        rows = np.stack([*(column.to_numpy() for column in batch.columns), np.zeros(batch.num_rows, np.int64)], 1)
-        rows = np.concatenate([head, rows])
+        sure = batch.column("sure").to_numpy(zero_copy_only=False)
+        rows = np.stack([*(column.to_numpy() for column in batch.columns[:4]), np.zeros(batch.num_rows, np.int64)], 1)
+        yield _told(rows[sure], False)
+        rows = np.concatenate([head, rows[~sure]])
+        if not len(rows):
+            continue
         same_piece = np.concatenate([[False], rows[1:, 0] == rows[:-1, 0]])
         same_stretch = same_piece & np.concatenate([[False], rows[1:, 1] == rows[:-1, 1]])
         again = same_stretch & np.concatenate([[False], (rows[1:, 2:4] == rows[:-1, 2:4]).all(1)])  # a repeated row
@@ -79,12 +90,15 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others |= follows
         others[:-1] |= follows[1:]
         tied = firsts[others & (rows[firsts, 4] == 0)]
-        repeated = np.flatnonzero(same_stretch & ~again)
-        chosen = np.concatenate([repeated, tied])
         head = rows[firsts[-1:]].copy()
         head[:, 4] |= others[-1:]
-        yield pa.RecordBatch.from_arrays([*(pa.array(rows[chosen, i]) for i in (0, 2, 3)), pa.array(np.arange(len(chosen)) >= len(repeated))],
-                                         names=["piece", "doc_id", "span", "open"])
+        yield _told(rows[same_stretch & ~again], False)
+        yield _told(rows[tied], True)
+
+
+def _told(rows: np.ndarray, is_open: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(pa.array(rows[:, i]) for i in (0, 2, 3)), pa.array(np.full(len(rows), is_open))],
+                                      names=["piece", "doc_id", "span", "open"])
 
 
 def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +192,8 @@ def repeated_spans(docs: DataFrame, largest: int = 200_000) -> DataFrame:
     Open stretches with one piece are compared in one task, unless there are over ``largest``; the
     windows of those are ranked by Spark instead, one by one.
     """
-    sampled = docs.mapInArrow(_sample, "piece long, stretch long, doc_id long, span long")
-    ties = materialize(sampled.repartition("piece").sortWithinPartitions("piece", "stretch", "doc_id", "span").mapInArrow(
+    sampled = docs.mapInArrow(_sample, "piece long, stretch long, doc_id long, span long, sure boolean")
+    ties = materialize(sampled.repartition(F.when(F.col("sure"), F.xxhash64("doc_id", "span")).otherwise(F.col("piece"))).sortWithinPartitions("piece", "stretch", "doc_id", "span").mapInArrow(
         _ties, "piece long, doc_id long, span long, open boolean"))
     opened = ties.filter("open")
     stretches = opened.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "span")).alias("stretches"))
