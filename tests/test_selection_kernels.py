@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tsreduce.operators.selection import best_weight
+from tsreduce.operators.day_sets import best_days, whole_numbers
+from tsreduce.operators.duration import exceeded_bins
 from tsreduce.plans.selection import SelectionInputs, optimal_days_of, two_day_choice
 
 
@@ -112,18 +114,34 @@ def test_every_day_with_weight_one_has_no_error(spark):
     assert inp.a().filter(F.col("a") > 1).count() == 0
 
 
-def test_wider_beam_never_worse(spark):
-    feat = tiny_features(spark, n_days=10, seed=21)
-    none = spark.createDataFrame([], "dataset string, season int, day int, weight int")
-    inp = SelectionInputs(feat, none, feat, n_bins=6)
-    l, vec, d_s, _ = shares(inp)
-    errors = {}
-    for beam in (1, 4, 45):
-        rows = optimal_days_of(inp, 4, beam=beam).collect()
-        assert len(rows) <= 4
-        assert sum(r.weight for r in rows) == pytest.approx(d_s)
-        mix = sum(r.weight * vec[r.day] for r in rows) / d_s
-        errors[beam] = float(np.abs(l - mix).sum())
-        assert errors[beam] == pytest.approx(rows[0].error, abs=1e-9)
-    assert errors[4] <= errors[1] + 1e-12
-    assert errors[45] <= errors[4] + 1e-12
+@pytest.mark.parametrize("n_days", [2, 3, 4])
+def test_no_exchange_or_new_split_is_better(n_days):
+    draw = np.random.default_rng(n_days)
+    for days in (8, 14):
+        curves, total = np.sort(draw.random((days, 40)).round(1))[:, ::-1], float(days)
+        target = curves.mean(0) * total
+        chosen, weights, error = best_days(target, curves, total, n_days)
+        assert weights.sum() == pytest.approx(total) and (weights > -1e-9).all()
+        assert error == pytest.approx(np.abs(target - weights @ curves[chosen]).sum())
+        for _ in range(2000):
+            tried = list(chosen)
+            if draw.random() < 0.7:
+                tried[draw.integers(n_days)] = draw.integers(days)
+            moved = np.abs(weights + draw.normal(0, draw.choice([0.01, 0.3, 3]), n_days))
+            assert np.abs(target - moved / moved.sum() * total @ curves[tried]).sum() >= error * (1 - 1e-6)
+
+
+def test_whole_weights_keep_the_season_length():
+    draw = np.random.default_rng(4)
+    for n in (2, 3, 4):
+        for _ in range(200):
+            weights = draw.dirichlet(np.ones(n)) * draw.integers(1, 32)
+            whole = whole_numbers(weights)
+            assert whole.sum() == round(weights.sum()) and (np.abs(whole - weights) < 1).all()
+
+
+def test_thresholds_of_a_near_constant_series_are_counted_exactly(spark):
+    rows = [("d", "f", 1, 0.1 + i * 1e-17 * 3, 1) for i in range(40)]
+    counted = exceeded_bins(spark.createDataFrame(rows, "dataset string, feature string, season int, value double, day int"))
+    for row in counted.collect():
+        assert row.m == sum(row.lo + (row.hi - row.lo) / 31.0 * b < row.value for b in range(1, 31))

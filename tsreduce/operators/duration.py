@@ -34,21 +34,11 @@ def duration_bins_of(series: DataFrame, n_bins: int = 30) -> DataFrame:
 def exceeded_bins(series: DataFrame, n_bins: int = 30) -> DataFrame:
     """Adds ``m``: the number of thresholds b = 1..B strictly below the value.
 
-    A first guess from the bin width is corrected by comparing with the exact thresholds, so
-    the count agrees with a direct comparison against every threshold.
+    Every threshold is compared with the value as it is, so rounding of a bin's width has no part.
     """
-    rng = ranges(series)
-    df = lookup_join(series, rng, on=GROUP, how="inner")
-    lo, hi, v = F.col("lo"), F.col("hi"), F.col("value")
-    step = (hi - lo) / F.lit(float(n_bins + 1))
-    guess = F.when(step > 0, F.floor((v - lo) / F.when(step > 0, step).otherwise(F.lit(1.0)))).otherwise(F.lit(0))
-    c = F.least(F.greatest(guess.cast("int"), F.lit(0)), F.lit(n_bins))
-    df = df.withColumn("_c", c)
-    c = F.col("_c")
-    up = (c < n_bins) & (threshold(lo, hi, c + 1, n_bins) < v)
-    down = (c >= 1) & (threshold(lo, hi, c, n_bins) >= v)
-    m = F.when(up, c + 1).when(down, c - 1).otherwise(c)
-    return df.withColumn("m", m).drop("_c")
+    df = lookup_join(series, ranges(series), on=GROUP, how="inner")
+    above = [(threshold(F.col("lo"), F.col("hi"), b, n_bins) < F.col("value")).cast("int") for b in range(1, n_bins + 1)]
+    return df.withColumn("m", sum(above[1:], above[0]))
 
 
 def day_counts(series: DataFrame, n_bins: int = 30) -> DataFrame:

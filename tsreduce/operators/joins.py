@@ -1,22 +1,8 @@
-"""Joins against dimension tables whose size is checked before they are broadcast."""
+"""Joins against lookup tables derived from the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows up to which a lookup side is shipped to every executor instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count stops after ``max_rows + 1`` rows, so the check is cheap. Beyond the bound the
-    join is left to the planner (sort-merge with adaptive skew handling).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:

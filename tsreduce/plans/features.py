@@ -19,7 +19,7 @@ from tsreduce.plans.profile import REPRESENTATIVE_YEAR_CTE, not_feb29, represent
 from tsreduce.session import new_output_dir
 from tsreduce.functions.columns import utc_year
 from tsreduce.sources.hourly import clean_hourly
-from tsreduce.sources.tables import table
+from tsreduce.sources.tables import read_back, table
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +48,17 @@ def features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feature table written partitioned by dataset; warns when any value is missing."""
+    """Feature table written partitioned by dataset; features with missing values are listed in a table beside it."""
     path = out_dir or new_output_dir(spark, "features")
-    (features(spark, tables_dir).repartition("dataset", "feature", "season")
+    made = features(spark, tables_dir)
+    (made.repartition("dataset", "feature", "season")
      .sortWithinPartitions("dataset", "feature", "season", "day", "hour")
      .write.mode("errorifexists").partitionBy("dataset").parquet(path))
-    result = spark.read.parquet(path).select(*FEATURE_COLUMNS)
-    missing = (result.filter(F.col("value").isNull()).groupBy("dataset", "feature")
-               .agg(F.count(F.lit(1)).alias("n")).limit(1000).collect())
-    for r in missing:
-        log.warning("feature %s of dataset %s has %d missing hourly values", r.feature, r.dataset, r.n)
+    result = read_back(made, path).select(*FEATURE_COLUMNS)
+    missing = result.filter(F.col("value").isNull()).groupBy("dataset", "feature").agg(F.count(F.lit(1)).alias("n"))
+    missing.write.mode("errorifexists").parquet(f"{path.rstrip('/')}-missing")
+    if n := spark.read.parquet(f"{path.rstrip('/')}-missing").count():
+        log.warning("%d features have missing hourly values; see %s-missing", n, path.rstrip("/"))
     return result
 
 

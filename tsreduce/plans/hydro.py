@@ -13,25 +13,21 @@ from tsreduce.operators.materialize import materialize
 from tsreduce.plans.profile import round_decimal_sql
 from tsreduce.session import new_output_dir
 from tsreduce.sources.hydro import hydro_input, plant_monthly_long, unmatched_plant_files
-from tsreduce.sources.tables import table
+from tsreduce.sources.tables import read_back, table
 
 # Days per month used to turn mean MW into energy (February always 28 days).
 MONTH_DAYS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
-# Most climate cases expanded by exploding a collected list; the lookup is checked against it.
-MAX_CASES = 10_000
-
 
 def ingest_plant_monthly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long plant table keyed by plant; unmatched files reported; written and read back."""
     path = out_dir or new_output_dir(spark, "plant_monthly")
     long = plant_monthly_long(table(spark, tables_dir, "plant_monthly"), table(spark, tables_dir, "plants"))
-    (long.select("basin", "plant_key", "plant_id", "plant_name", "year", "month", "value_mw")
-     .repartition("basin", "plant_key").write.mode("errorifexists").partitionBy("basin")
+    long = long.select("basin", "plant_key", "plant_id", "plant_name", "year", "month", "value_mw")
+    (long.repartition("basin", "plant_key").write.mode("errorifexists").partitionBy("basin")
      .parquet(os.path.join(path, "plants")))
     unmatched_plant_files(spark, tables_dir).write.mode("errorifexists").parquet(os.path.join(path, "unmatched"))
-    return spark.read.parquet(os.path.join(path, "plants")).select(
-        "basin", "plant_key", "plant_id", "plant_name", "year", "month", "value_mw")
+    return read_back(long, os.path.join(path, "plants")).select(long.columns)
 
 
 def dry_season_average(spark: SparkSession, tables_dir: str, from_year: int = 1980) -> DataFrame:
@@ -146,7 +142,7 @@ def extreme_scenarios_of(df: DataFrame, tails: DataFrame) -> DataFrame:
             .agg(F.avg("value_mw").alias("value"), F.first("capacity_mw").alias("cap"),
                  F.first("k").alias("k"), F.first("n").alias("n"))
             .select("basin", "scenario", "plant_id", "month",
-                    F.round(F.col("value") / F.col("cap"), 3).alias("availability"),
+                    F.round(F.try_divide("value", "cap"), 3).alias("availability"),
                     (F.col("k") / F.col("n")).alias("probability")))
 
 
@@ -158,15 +154,17 @@ def extreme_scenarios(spark: SparkSession, tables_dir: str, divisor: int = 20, f
 
 def climate_case_expansion(spark: SparkSession, tables_dir: str, from_year: int = 1980) -> DataFrame:
     """Every plant-month row scaled by every climate case: value x (1 + fraction)."""
-    cases = table(spark, tables_dir, "climate_cases").select("case_name", "fraction").limit(MAX_CASES + 1).collect()
-    if len(cases) > MAX_CASES:
-        raise ValueError(f"more than {MAX_CASES} climate cases")
-    arr = F.array(*[F.struct(F.lit(c.case_name).alias("case_name"), F.lit(float(c.fraction)).alias("fraction"))
-                    for c in cases]) if cases else F.array().cast("array<struct<case_name:string,fraction:double>>")
-    df = hydro_input(spark, tables_dir, from_year)
-    return (df.select("basin", "plant_key", "year", "month", "value_mw", F.explode(arr).alias("c"))
-            .select("basin", "plant_key", "year", "month", F.col("c.case_name").alias("case_name"),
-                    F.concat(F.col("year").cast("string"), F.lit("-"), F.col("c.case_name")).alias("label"),
+    df = hydro_input(spark, tables_dir, from_year).select("basin", "plant_key", "year", "month", "value_mw")
+    return (in_all_cases(df, table(spark, tables_dir, "climate_cases"))
+            .select("basin", "plant_key", "year", "month", "case_name",
+                    F.concat(F.col("year").cast("string"), F.lit("-"), F.col("case_name")).alias("label"), "value_mw"))
+
+
+def in_all_cases(df: DataFrame, cases: DataFrame) -> DataFrame:
+    """Every row once per climate case, with ``value_mw`` scaled; the cases are a fixed small table."""
+    every = cases.agg(F.collect_list(F.struct("case_name", "fraction")).alias("cases"))
+    return (df.crossJoin(F.broadcast(every)).withColumn("c", F.explode("cases"))
+            .select(*[x for x in df.columns if x != "value_mw"], F.col("c.case_name").alias("case_name"),
                     (F.col("value_mw") * (1 + F.col("c.fraction"))).alias("value_mw")))
 
 
@@ -276,9 +274,17 @@ def scenario_production(spark: SparkSession, tables_dir: str, k: int = 3, diviso
 
 def hydro_scenarios(spark: SparkSession, tables_dir: str, k: int = 3, divisor: int = 20,
                     from_year: int = 1980, out_dir: str | None = None) -> DataFrame:
-    """Whole job: availability per scenario, plant and month (hydro and other plants), with
-    probabilities; one file per scenario plus the probability table."""
-    df = materialize(hydro_input(spark, tables_dir, from_year))
+    """Whole job: availability per climate case, scenario, plant and month (hydro and other plants),
+    with probabilities that sum to one per basin and case; one file per scenario plus the
+    probability table. Dry months count with their seasonal mean, as plants store water over them.
+    """
+    df = hydro_input(spark, tables_dir, from_year)
+    dry = dry_season_average(spark, tables_dir, from_year).select("basin", "plant_key", "year", "month", "value_mw").distinct()
+    df = df.drop("value_mw").join(dry, ["basin", "plant_key", "year", "month"])
+    # A basin under one case is a basin of its own from here on.
+    df = in_all_cases(df, table(spark, tables_dir, "climate_cases")).withColumn(
+        "basin", F.to_json(F.struct("basin", "case_name"))).drop("case_name")
+    df = materialize(df)
     totals = materialize(basin_totals_of(df))
     tails = tails_of(totals, divisor)
     reps = materialize(representatives_of(totals, kmeans_years_of(totals, tails, k)))
@@ -286,7 +292,7 @@ def hydro_scenarios(spark: SparkSession, tables_dir: str, k: int = 3, divisor: i
     plants = df.filter(F.col("plant_id").isNotNull() & F.col("capacity_mw").isNotNull())
     cluster_av = (plants.join(reps.select("basin", "year", "scenario"), ["basin", "year"])
                   .select("basin", "scenario", F.col("plant_name").alias("plant"), "month",
-                          F.round(F.col("value_mw") / F.col("capacity_mw"), 3).alias("availability")))
+                          F.round(F.try_divide("value_mw", "capacity_mw"), 3).alias("availability")))
     ext = (extreme_scenarios_of(df, tails)
            .join(plants.select("plant_id", F.col("plant_name").alias("plant")).distinct(), "plant_id")
            .select("basin", "scenario", "plant", "month", "availability"))
@@ -295,33 +301,33 @@ def hydro_scenarios(spark: SparkSession, tables_dir: str, k: int = 3, divisor: i
         F.col("plant_name").alias("plant"), "month", "availability").distinct()
     other_av = repeat_for_scenarios(other, probs.select("basin", "scenario").distinct())
     result = hydro.unionByName(other_av.select("basin", "scenario", "plant", "month", "availability"))
-    result = result.join(probs.select("basin", "scenario", "probability"), ["basin", "scenario"], "left")
+    result = by_case(result.join(probs.select("basin", "scenario", "probability"), ["basin", "scenario"], "left"))
     path = out_dir or new_output_dir(spark, "hydro_scenarios")
     result.write.mode("errorifexists").parquet(os.path.join(path, "long"))
     stored = spark.read.parquet(os.path.join(path, "long"))
-    (stored.groupBy("basin", "scenario", "plant").pivot("month", list(range(1, 13))).agg(F.first("availability"))
-     .repartition("basin", "scenario").write.mode("errorifexists").option("header", True)
-     .partitionBy("basin", "scenario").csv(os.path.join(path, "availability")))
-    probs.write.mode("errorifexists").option("header", True).csv(os.path.join(path, "probabilities"))
+    (stored.groupBy("basin", "case_name", "scenario", "plant").pivot("month", list(range(1, 13))).agg(F.first("availability"))
+     .repartition("basin", "case_name", "scenario").write.mode("errorifexists").option("header", True)
+     .partitionBy("basin", "case_name", "scenario").csv(os.path.join(path, "availability")))
+    by_case(probs).write.mode("errorifexists").option("header", True).csv(os.path.join(path, "probabilities"))
     return stored
 
 
+def by_case(df: DataFrame) -> DataFrame:
+    """``basin`` and ``case_name`` from the joint key of a basin under a climate case."""
+    key = F.from_json("basin", "basin string, case_name string")
+    return df.select(key["basin"].alias("basin"), key["case_name"].alias("case_name"), *[c for c in df.columns if c != "basin"])
+
+
 def repeat_for_scenarios(other: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Other plants' monthly availability repeated for every (basin, scenario).
 
-    The scenario list holds a few rows per basin; its size is checked before it is turned into
-    a literal array that every row explodes, so no join or cross product is needed.
+    The availability table is a fixed small one: it travels as one row, and the scenarios, of which
+    there are a few per basin, stay where they are.
     """
-    rows = scenarios.limit(MAX_CASES + 1).collect()
-    if len(rows) > MAX_CASES:
-        raise ValueError(f"more than {MAX_CASES} scenarios")
-    if not rows:
-        return other.select(F.lit(None).cast("string").alias("basin"), F.lit(None).cast("string").alias("scenario"),
-                            "plant", "month", "availability").limit(0)
-    arr = F.array(*[F.struct(F.lit(r.basin).alias("basin"), F.lit(r.scenario).alias("scenario")) for r in rows])
-    return (other.select("plant", "month", "availability", F.explode(arr).alias("x"))
-            .select(F.col("x.basin").alias("basin"), F.col("x.scenario").alias("scenario"),
-                    "plant", "month", "availability"))
+    every = other.agg(F.collect_list(F.struct("plant", "month", "availability")).alias("plants"))
+    return (scenarios.crossJoin(F.broadcast(every)).withColumn("x", F.explode("plants"))
+            .select("basin", "scenario", "x.plant", "x.month", "x.availability"))
+
 
 
 # ---------------------------------------------------------------------------------------------

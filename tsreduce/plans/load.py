@@ -30,16 +30,16 @@ def coefficients_of(rows: DataFrame) -> DataFrame:
     recent = recent.filter("r <= 2").select(*SERIES, "year")
     mm = (rows.join(recent, [*SERIES, "year"], "left_semi")
           .groupBy(*SERIES, "year", "season").agg(F.avg("value").alias("m")))
-    mm = mm.withColumn("ratio", F.col("m") / F.avg("m").over(Window.partitionBy(*SERIES, "year")))
+    mm = mm.withColumn("ratio", F.try_divide("m", F.avg("m").over(Window.partitionBy(*SERIES, "year"))))
     month = mm.groupBy(*SERIES, "season").agg(F.avg("ratio").alias("c"))
     month = month.select(*SERIES, F.lit("month").alias("kind"), F.col("season").alias("position"),
-                         (F.col("c") / F.max("c").over(Window.partitionBy(*SERIES))).alias("coefficient"))
+                         F.try_divide("c", F.max("c").over(Window.partitionBy(*SERIES))).alias("coefficient"))
     hm = (rows.filter(F.col("year") == F.col("last_year"))
           .groupBy(*SERIES, "season", "hour").agg(F.avg("value").alias("h")))
-    hm = hm.withColumn("ratio", F.col("h") / F.avg("h").over(Window.partitionBy(*SERIES, "season")))
+    hm = hm.withColumn("ratio", F.try_divide("h", F.avg("h").over(Window.partitionBy(*SERIES, "season"))))
     hour = hm.groupBy(*SERIES, "hour").agg(F.avg("ratio").alias("c"))
     hour = hour.select(*SERIES, F.lit("hour").alias("kind"), F.col("hour").alias("position"),
-                       (F.col("c") / F.max("c").over(Window.partitionBy(*SERIES))).alias("coefficient"))
+                       F.try_divide("c", F.max("c").over(Window.partitionBy(*SERIES))).alias("coefficient"))
     return month.unionByName(hour).select(*SERIES, "kind", F.col("position").cast("int").alias("position"),
                                           "coefficient")
 
@@ -61,7 +61,7 @@ def synthetic_of(coef: DataFrame) -> DataFrame:
     raw = F.col("mc") * F.col("hc")
     return cal.select(*SERIES, F.col("season").cast("int").alias("season"), F.col("day").cast("int").alias("day"),
                       F.col("hour").cast("int").alias("hour"),
-                      (raw / F.max(raw).over(Window.partitionBy(*SERIES))).alias("load_factor"))
+                      F.try_divide(raw, F.max(raw).over(Window.partitionBy(*SERIES))).alias("load_factor"))
 
 
 def synthetic_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def load_curve_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     syn = synthetic_of(coefficients_of(rows))
     last = rows.filter(F.col("year") == F.col("last_year")).select(*SERIES, "season", "day", "hour", "value")
     last = last.withColumn("mx", F.max("value").over(Window.partitionBy(*SERIES)))
-    real = last.select(*SERIES, "season", "day", "hour", (F.col("value") / F.col("mx")).alias("real"))
+    real = last.select(*SERIES, "season", "day", "hour", F.try_divide("value", "mx").alias("real"))
     return (syn.join(real, [*SERIES, "season", "day", "hour"], "left")
             .select(*SERIES, "season", "day", "hour", "real", F.col("load_factor").alias("synthetic")))
 

@@ -29,8 +29,8 @@ def map_points_feed(spark: SparkSession, tables_dir: str, extent=WHOLE_GLOBE) ->
                       F.when(F.col("attribute") == "Existing", "existing").otherwise("planned").alias("class"),
                       "latitude", "longitude", marker.alias("marker"))
     s = (table(spark, tables_dir, "stations").filter(inside)
-         .select(F.lit("station").alias("kind"), F.col("station_id").alias("id"), F.col("name").alias("short_name"),
-                 F.lit("station").alias("class"), "latitude", "longitude", F.lit(None).cast("double").alias("marker")))
+         .select(F.lit("station").alias("kind"), F.col("station_id").alias("id"), short_name("name").alias("short_name"),
+                 F.lit(None).cast("string").alias("class"), "latitude", "longitude", F.lit(6.0).alias("marker")))
     pts = p.unionByName(s)
     w = Window.partitionBy("kind").orderBy("class", "short_name", "id")
     return pts.withColumn("number", F.row_number().over(w).cast("int"))
@@ -51,7 +51,7 @@ WITH plant_points AS (
 points AS (
     SELECT * FROM plant_points
     UNION ALL
-    SELECT 'station', station_id, name, 'station', latitude, longitude, CAST(NULL AS DOUBLE)
+    SELECT 'station', station_id, trim(split_part(split_part(name, ' (', 1), ' +', 1)), NULL, latitude, longitude, 6.0
     FROM stations WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY kind ORDER BY class, short_name, id) AS INTEGER) AS number

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tsreduce.session import new_output_dir
 from tsreduce.sources.payloads import COLUMNS, failed_answers, latest_answer, ok_answers, parse_answers
-from tsreduce.sources.tables import table
+from tsreduce.sources.tables import read_back, table
 
 
 def ingest_api_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def ingest_api_payloads(spark: SparkSession, tables_dir: str, out_dir: str | Non
      .write.mode("errorifexists").parquet(os.path.join(path, "failed")))
     rows = latest_answer(parse_answers(ok_answers(requests)))
     rows.write.mode("errorifexists").partitionBy("dataset").parquet(os.path.join(path, "rows"))
-    return spark.read.parquet(os.path.join(path, "rows")).select(*COLUMNS)
+    return read_back(rows, os.path.join(path, "rows")).select(*COLUMNS)
 
 
 

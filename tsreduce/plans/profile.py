@@ -24,7 +24,7 @@ from tsreduce.sources.hourly import (
     write_partitioned_by_dataset,
     zone_lookup,
 )
-from tsreduce.sources.tables import table
+from tsreduce.sources.tables import read_back, table
 
 def _is_leap(year):
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
@@ -46,8 +46,9 @@ def not_feb29(month: str = "season", day: str = "day"):
 def ingest_hourly_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean profile, written as a table partitioned by dataset and read back."""
     path = out_dir or new_output_dir(spark, "clean_profile")
-    write_partitioned_by_dataset(clean_profile(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    profile = clean_profile(spark, tables_dir)
+    write_partitioned_by_dataset(profile, path)
+    return read_back(profile, path).select(*CLEAN_COLUMNS)
 
 
 def select_time_period(spark: SparkSession, tables_dir: str, years=None, seasons=None, days=None,

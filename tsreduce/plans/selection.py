@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tsreduce.operators.day_sets import choose_days
 from tsreduce.operators.duration import day_counts, day_share_of, duration_bins_of, duration_share_of
 from tsreduce.operators.joins import lookup_join
 from tsreduce.operators.materialize import materialize
@@ -197,73 +198,20 @@ def select_two_days(spark: SparkSession, tables_dir: str, n_bins: int = 30) -> D
         "dataset", "season", "day_1", "day_2", "weight_1", "weight_2", "error")
 
 
-def optimal_days_of(inp: SelectionInputs, n_days: int = 3, beam: int = 8,
-                    max_rounds: int | None = None) -> DataFrame:
-    """N days per season with real weights summing to d_s.
+def optimal_days_of(inp: SelectionInputs, n_days: int = 3) -> DataFrame:
+    """Up to N days per season with real weights summing to d_s, and whole ones with the same sum.
 
-    N = 1 and N = 2 are exact. Beyond two days a beam search runs: the ``beam`` best pairs of
-    each season are extended one day per round; for every start and every unused day the best
-    split between that day and the start's current mix is found exactly by the weight kernel,
-    and the day with the smallest error joins that start. The best start of the season wins
-    (a heuristic beyond two days; the error is reported). All seasons and starts run in the same
-    jobs, keyed by ``start``.
+    One and two days are exact. Beyond that no exchange of a single day and no other split of the
+    weights lowers the returned error.
     """
-    if n_days <= 1:
-        one = best_single_day_of(inp)
-        return one.select("dataset", "season", "day", F.col("weight").cast("double").alias("weight"),
-                          "error", F.lit(1).alias("n_days"))
-    dense, totals = candidate_shares(inp)
-    pairs = pair_errors(dense, totals)
-    width = beam if n_days > 2 else 1
-    ranked = Window.partitionBy(*SEASON).orderBy("err", "day_1", "day_2")
-    starts = materialize(pairs.withColumn("start", F.row_number().over(ranked)).filter(F.col("start") <= width))
-    start_key = [*SEASON, "start"]
-    sel = starts.select(*start_key, F.explode(F.array(
-        F.struct(F.col("day_1").alias("day"), F.col("w").alias("weight")),
-        F.struct(F.col("day_2").alias("day"), (F.col("D") - F.col("w")).alias("weight")))).alias("s"),
-        F.col("err").alias("error")
-    ).select(*start_key, "s.day", "s.weight", "error")
-    sel = materialize(sel.filter(F.col("weight") > 1e-9))
-    keys = starts.select(*start_key)
-    k = ["dataset", "feature", "season", "b"]
-    rounds = (n_days - 2) if max_rounds is None else min(n_days - 2, max_rounds)
-    for _ in range(rounds):
-        mix = (dense.join(sel.select(*start_key, "day", "weight"), ["dataset", "season", "day"])
-               .groupBy(*start_key, "feature", "b")
-               .agg((F.sum(F.col("weight") * F.col("a")) / F.first("D")).alias("a2")))
-        used = sel.select(*start_key, "day")
-        cand = dense.join(keys, SEASON).join(used, [*start_key, "day"], "left_anti")
-        rows = cand.join(mix, [*start_key, "feature", "b"]).select(
-            *start_key, "day", "l", "D", F.col("a").alias("a1"), "a2")
-        groups = totals.join(keys, SEASON).join(used, [*start_key, "day"], "left_anti")
-        best = best_weight(rows, groups, [*start_key, "day"])
-        step = (best.groupBy(*start_key)
-                .agg(F.min_by(F.struct("day", "w", "D"), F.struct("err", "day")).alias("s"),
-                     F.min("err").alias("new_error")))
-        cur = sel.groupBy(*start_key).agg(F.first("error").alias("error"))
-        step = step.join(cur, start_key).filter(F.col("new_error") < F.col("error") - 1e-12)
-        scale = step.select(*start_key, ((F.col("s.D") - F.col("s.w")) / F.col("s.D")).alias("f"),
-                            "new_error", F.col("s.day").alias("new_day"), F.col("s.w").alias("new_w"))
-        kept = (sel.join(scale, start_key, "left")
-                .select(*start_key, "day", (F.col("weight") * F.coalesce("f", F.lit(1.0))).alias("weight"),
-                        F.coalesce("new_error", "error").alias("error")))
-        added = scale.select(*start_key, F.col("new_day").alias("day"), F.col("new_w").alias("weight"),
-                             F.col("new_error").alias("error"))
-        sel = materialize(kept.unionByName(added).filter(F.col("weight") > 1e-9))
-    final = sel.groupBy(*start_key).agg(F.first("error").alias("error"))
-    pick = Window.partitionBy(*SEASON).orderBy("error", "start")
-    chosen = final.withColumn("r", F.row_number().over(pick)).filter(F.col("r") == 1).select(*start_key)
-    out = sel.join(chosen, start_key, "left_semi").drop("start")
-    n = Window.partitionBy(*SEASON)
-    return out.withColumn("n_days", F.count(F.lit(1)).over(n))
-
-
-def select_days_optimal(spark: SparkSession, tables_dir: str, n_days: int = 3, n_bins: int = 30,
-                        beam: int = 8) -> DataFrame:
+    dense = dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D")
+    return choose_days(dense, n_days).withColumn("n_days", F.count(F.lit(1)).over(Window.partitionBy(*SEASON)))
+
+
+def select_days_optimal(spark: SparkSession, tables_dir: str, n_days: int = 3, n_bins: int = 30) -> DataFrame:
     """Per dataset and season: N days and weights (sum d_s) minimising the duration-curve error."""
-    return optimal_days_of(SelectionInputs.classic(spark, tables_dir, n_bins), n_days, beam).select(
-        "dataset", "season", "day", "weight",
-        F.bround("weight", 0).cast("int").alias("weight_int"), "error", "n_days")
+    return optimal_days_of(SelectionInputs.classic(spark, tables_dir, n_bins), n_days).select(
+        "dataset", "season", "day", "weight", "weight_int", "error", "n_days")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -395,8 +343,8 @@ def day_selection_classic(spark: SparkSession, tables_dir: str, n_days: int = 2,
     Returns the final day types with the duration-curve error of the selection.
     """
     inp = SelectionInputs.classic(spark, tables_dir, n_bins)
-    chosen = optimal_days_of(inp, n_days)
-    days = materialize(finalise_of(inp.special, chosen.select("dataset", "season", "day", "weight")))
+    chosen = materialize(optimal_days_of(inp, n_days))
+    days = materialize(finalise_of(inp.special, chosen.select("dataset", "season", "day", F.col("weight_int").alias("weight"))))
     path = out_dir or new_output_dir(spark, "day_selection_classic")
     _export(spark, phours_of(days), "phours", ["dataset", "season_label", "daytype_label"], "hours",
             os.path.join(path, "phours"))

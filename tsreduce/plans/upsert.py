@@ -7,8 +7,8 @@ The table folder holds
 * ``applied/commit=<id>/``  the commit log: which batches a run has applied.
 
 Delta files only count once their batch is in the commit log, so a run may stop after any
-commit and resume where it stopped; a batch already in the log is skipped, so re-applying it
-changes nothing. The current table is the latest delivery per key over all committed deltas,
+commit and resume where it stopped; a batch that the log has as it is now is skipped, and applying one
+again changes nothing. The current table is the latest delivery per key over all committed deltas,
 which does not depend on the order in which batches were applied. Several batches go into one
 Spark job (``batches_per_commit``) so that a long history does not become thousands of jobs.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,31 +33,39 @@ from tsreduce.sources.tables import table
 UPSERT_COLUMNS = SERIES + ["ts", "zone", "year", "season", "day", "hour", "value", "loaded_at"]
 
 
-def applied_batches(spark: SparkSession, root: str) -> list:
+def applied_batches(spark: SparkSession, root: str) -> set:
+    """What each commit has seen of a date: ``(batch, deliveries, latest)``."""
     try:
-        rows = spark.read.parquet(os.path.join(root, "applied")).select("batch").distinct().collect()
+        rows = spark.read.parquet(os.path.join(root, "applied")).select("batch", "deliveries", "latest").collect()
     except AnalysisException:
-        return []
-    return sorted(r.batch for r in rows)
+        return set()
+    return {tuple(row) for row in rows}
 
 
 def apply_batches(raw: DataFrame, root: str, batches_per_commit: int = 64, max_commits: int | None = None) -> int:
-    """Apply the pending batches of ``raw`` in date order; returns the number of commits made."""
+    """Apply the pending batches of ``raw`` in date order; returns the number of commits made.
+
+    A date is pending while its number of deliveries or its latest one differ from what is in the
+    log, so deliveries that are added to an applied date are not lost.
+    """
     spark = raw.sparkSession
-    done = set(applied_batches(spark, root))
+    done = applied_batches(spark, root)
     dated = raw.select(*KEY, "value", "loaded_at", utc_date("loaded_at").alias("batch"))
-    all_batches = sorted(r.batch for r in dated.select("batch").distinct().collect())
-    pending = [b for b in all_batches if b not in done]
+    seen = dated.groupBy("batch").agg(F.count(F.lit(1)).alias("deliveries"), F.max("loaded_at").alias("latest"))
+    pending = sorted(tuple(row) for row in seen.collect() if tuple(row) not in done)  # a row for each calendar day
     commits = 0
     for i in range(0, len(pending), batches_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
         group = pending[i:i + batches_per_commit]
-        rows = dated.filter(F.col("batch").isin(group))
+        # The range of times lets Parquet skip row groups; the dates alone are computed values.
+        first, last = group[0][0] - timedelta(days=1), group[-1][0] + timedelta(days=2)
+        rows = dated.filter(F.col("loaded_at").between(F.lit(str(first)).cast("timestamp"), F.lit(str(last)).cast("timestamp"))
+                            & F.col("batch").isin([batch for batch, _, _ in group]))
         reduced = latest_delivery(rows.select(*KEY, "value", "loaded_at", "batch"), KEY + ["batch"])
-        (reduced.drop("n_deliveries").repartition("batch", "dataset")
+        (reduced.drop("n_deliveries").repartition("batch", "dataset", "tech", "latitude", "longitude")
          .write.mode("append").partitionBy("batch").parquet(os.path.join(root, "deltas")))
-        log = spark.createDataFrame([(b,) for b in group], "batch date")
+        log = spark.createDataFrame(group, "batch date, deliveries long, latest timestamp")
         log.coalesce(1).write.mode("errorifexists").parquet(os.path.join(root, "applied", f"commit={uuid.uuid4().hex}"))
         commits += 1
     return commits

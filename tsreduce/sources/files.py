@@ -11,7 +11,7 @@ is read to learn the year columns; the data is then read with an explicit schema
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +25,41 @@ MULTI_YEAR_KEYS = [("zone", T.StringType()), ("latitude", T.DoubleType()), ("lon
                    ("hour", T.IntegerType())]
 
 
-def header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of the first header line below ``path``."""
-    return spark.read.option("header", True).csv(path).columns
+def by_header(spark: SparkSession, path: str, column: str) -> list[tuple[list[str], DataFrame | None]]:
+    """The distinct header lines below ``path``, each with its files (None: all files).
+
+    A header is a line that names ``column``. Only the few distinct lines come to the driver; which
+    file has which stays a table.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    headers = lines.filter(F.array_contains(F.transform(F.split("value", ","), F.trim), column))
+    found = sorted(row.value for row in headers.select("value").distinct().collect())
+    return [([name.strip() for name in line.split(",")],
+             headers.filter(F.col("value") == line).select("file") if len(found) > 1 else None) for line in found]
+
+
+def read_files(spark: SparkSession, path: str, schema: T.StructType, files: DataFrame | None) -> DataFrame:
+    """Files with one header, with the ``file`` that each row comes from."""
+    rows = spark.read.option("header", True).schema(schema).csv(path).select("*", F.col("_metadata.file_path").alias("file"))
+    return rows if files is None else rows.join(files, "file", "left_semi")
 
 
 def read_multi_year_csv(spark: SparkSession, path: str) -> DataFrame:
     """Multi-year hourly files (one per dataset and tech folder) -> rows per series, cell and year.
 
-    Folder names ``dataset=<d>/tech=<t>`` become columns; an empty cell is a missing value.
+    Folder names ``dataset=<d>/tech=<t>`` become columns; an empty cell is a missing value. Files may
+    have different years, in any order.
     """
-    cols = header(spark, path)
-    years = [c for c in cols if YEAR.match(c)]
-    keys = [k for k in MULTI_YEAR_KEYS if k[0] in cols]
-    schema = T.StructType([T.StructField(n, t) for n, t in keys]
-                          + [T.StructField(y, T.DoubleType()) for y in years])
-    wide = spark.read.option("header", True).schema(schema).csv(path)
-    extra = [c for c in wide.columns if c not in schema.fieldNames()]
-    long = wide.unpivot([*extra, *[n for n, _ in keys]], years, "year", "value")
+    types, parts = dict(MULTI_YEAR_KEYS), []
+    for cols, files in by_header(spark, path, "hour"):
+        years = [c for c in cols if YEAR.match(c)]
+        schema = T.StructType([T.StructField(c, types.get(c, T.DoubleType() if c in years else T.StringType())) for c in cols])
+        wide = read_files(spark, path, schema, files).drop("file")
+        extra = [c for c in wide.columns if c not in cols]
+        parts.append(wide.unpivot([*extra, *[n for n in types if n in cols]], years, "year", "value"))
+    if not parts:
+        raise ValueError(f"no file below {path} has a header with the column hour")
+    long = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return long.withColumn("year", F.col("year").cast("int"))
 
 
@@ -63,27 +80,17 @@ def read_plant_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
     """Folder of plant files (``<plant>.csv``: a ``month`` column and one column per year) ->
     rows ``(plant, year, month, value_mw)``; the plant is the file name without ``.csv``, trimmed.
 
-    Files may carry different years. Each file's header line is found by a scan of the lines
-    that start with ``month``; files are then read in groups of equal header, each with its own
-    schema, and the long rows of all groups are united.
+    Files may carry different years.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
-    headers = (lines.filter(F.col("value").startswith("month"))
-               .groupBy("value").agg(F.collect_set("file").alias("files")).collect())
     parts = []
-    for row in headers:
-        years = [c for c in row["value"].split(",") if YEAR.match(c.strip())]
-        schema = T.StructType([T.StructField("month", T.IntegerType())]
-                              + [T.StructField(y.strip(), T.DoubleType()) for y in years])
-        files = sorted(unquote(f) for f in row["files"])
-        wide = (spark.read.option("header", True).schema(schema).csv(files)
-                .select("*", F.col("_metadata.file_name").alias("file_name")))
-        parts.append(wide.unpivot(["file_name", "month"], [y.strip() for y in years], "year", "value_mw"))
+    for cols, files in by_header(spark, path, "month"):
+        years = [c for c in cols if YEAR.match(c)]
+        schema = T.StructType([T.StructField(c, T.DoubleType() if c in years else T.IntegerType()) for c in cols])
+        wide = read_files(spark, path, schema, files).withColumn("file_name", F.regexp_extract("file", r"([^/]+)$", 1))
+        parts.append(wide.unpivot(["file_name", "month"], years, "year", "value_mw"))
     if not parts:
         return spark.createDataFrame([], "plant string, year int, month int, value_mw double")
-    long = parts[0]
-    for part in parts[1:]:
-        long = long.unionByName(part)
+    long = reduce(DataFrame.unionByName, parts)
     # File names come URI-encoded; a literal '+' is kept as it is.
     name = F.url_decode(F.regexp_replace("file_name", r"\+", "%2B"))
     return long.select(F.trim(F.regexp_extract(name, r"^(.*)\.csv$", 1)).alias("plant"),
