@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from conftest import tables
 
+from tsreduce.operators.release import flattest_release, roughness
 from tsreduce.plans.profile import ingest_hourly_series
 from tsreduce.plans.reservoir import reservoir_smoothing
 from tsreduce.plans.upsert import apply_batches, current_table
@@ -13,23 +14,40 @@ from tsreduce.session import new_output_dir
 from tsreduce.sources.tables import table
 
 
-def test_smoothing_keeps_water_and_limits(spark):
-    folder = tables("sf0.001")
-    sched = reservoir_smoothing(spark, folder).toPandas()
-    limits = table(spark, folder, "reservoirs").toPandas().set_index("reservoir_id")
-    assert len(sched) > 0
-    for (rid, _year), g in sched.groupby(["reservoir_id", "year"]):
-        g = g.sort_values("t")
-        x, r, s = g["inflow"].to_numpy(), g["release"].to_numpy(), g["storage"].to_numpy()
-        assert list(g["t"]) == list(range(len(g)))
-        assert r.sum() == pytest.approx(x.sum(), rel=1e-9, abs=1e-6)
-        step = s - np.roll(s, 1)
-        assert np.allclose(step, x - r, atol=1e-6 * max(1.0, float(np.abs(x).max())))
-        if bool(g["feasible"].iloc[0]):
-            lim = limits.loc[rid]
-            assert s.min() >= lim.storage_min_mwh - 1e-6
-            assert s.max() <= lim.storage_max_mwh + 1e-6
-            assert r.max() <= lim.capacity_mw + 1e-9
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_every_schedule_keeps_water_and_limits(spark, name):
+    folder = tables(name)
+    hours = reservoir_smoothing(spark, folder).toPandas()
+    limits = table(spark, folder, "reservoirs").toPandas().drop_duplicates("reservoir_id").set_index("reservoir_id")
+    assert len(hours) > 0
+    for (reservoir, _), year in hours.groupby(["reservoir_id", "year"]):
+        year = year.sort_values("t")
+        inflow, release, storage = (year[x].to_numpy(float) for x in ("inflow", "release", "storage"))
+        own = limits.loc[reservoir]
+        assert year["feasible"].all()
+        assert release.sum() == pytest.approx(inflow.sum(), rel=1e-9)
+        assert np.allclose(storage - np.roll(storage, 1), inflow - release, atol=1e-5)
+        assert storage.min() >= own.storage_min_mwh - 1e-5 and storage.max() <= own.storage_max_mwh + 1e-5
+        assert release.min() >= -1e-9 and release.max() <= own.capacity_mw + 1e-9
+        assert not year["peak"].any() or release[year["peak"]].min() >= own.min_release_mw - 1e-9
+        assert roughness(release) < roughness(inflow)
+
+
+def test_schedules_exist_exactly_where_a_search_over_levels_finds_one():
+    draw, found = np.random.default_rng(3), 0
+    for _ in range(400):
+        inflow, floor = draw.integers(0, 6, 6).astype(float), draw.integers(0, 2, 6) * 2.0
+        capacity, most = float(draw.integers(2, 5)), float(draw.integers(0, 6))
+        possible = False
+        for start in range(int(most) + 1):
+            levels = {start}
+            for x, least in zip(inflow, floor, strict=True):
+                levels = {s + int(x) - d for s in levels for d in range(int(least), int(capacity) + 1) if 0 <= s + x - d <= most}
+            possible |= start in levels
+        schedule = flattest_release(inflow, floor, capacity, 0.0, most)
+        assert (schedule is not None) == possible
+        found += possible
+    assert 50 < found < 350
 
 
 def test_upsert_resumes_and_is_idempotent(spark):

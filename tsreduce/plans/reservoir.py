@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsreduce.operators.joins import lookup_join
-from tsreduce.operators.materialize import materialize
+from tsreduce.operators.release import flattest_release
 from tsreduce.session import new_output_dir
 from tsreduce.sources.inflow import inflow_series
 from tsreduce.sources.tables import table
 
 RY = ["reservoir_id", "year"]
 
-# Candidate half-widths (hours) of the circular moving average, narrowest first; the flat
-# release (mean inflow) is always tried as the widest candidate.
-HALF_WIDTHS = [0, 12, 84, 360, 1095, 2190]
-
 
 def ingest_inflow(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long hourly inflow per reservoir-year, written and read back."""
@@ -30,7 +25,11 @@ def ingest_inflow(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def inflow_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour-to-hour changes plus changes between four equal blocks of the reservoir-year."""
-    x = inflow_series(spark, tables_dir).select(*RY, "t", F.coalesce("inflow", F.lit(0.0)).alias("x"))
+    return roughness_of(inflow_series(spark, tables_dir).select(*RY, "t", F.coalesce("inflow", F.lit(0.0)).alias("x")))
+
+
+def roughness_of(x: DataFrame) -> DataFrame:
+    """``hourly_change``, ``block_change`` and their sum ``score`` of each series ``x`` over ``t``."""
     w = Window.partitionBy(*RY).orderBy("t")
     n = F.count(F.lit(1)).over(Window.partitionBy(*RY))
     x = x.select("*", F.abs(F.col("x") - F.lag("x").over(w)).alias("dx"), n.alias("n"))
@@ -86,64 +85,50 @@ def flat_release_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("s_last") + F.col("first") - F.col("s0")).alias("end_minus_start"))
 
 
-def reservoir_smoothing(spark: SparkSession, tables_dir: str, half_widths=None,
-                        out_dir: str | None = None) -> DataFrame:
-    """Smoothest feasible release per reservoir-year.
+def schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly ``release`` and ``storage`` of every reservoir-year, and whether limits can be kept
+    (``feasible``); both are null where they cannot, or where the reservoir has no limits."""
+    x = inflow_series(spark, tables_dir).select(*RY, "month", "day", "hour", "t", F.coalesce("inflow", F.lit(0.0)).alias("inflow"))
+    x = lookup_join(x, _limits(spark, tables_dir).withColumn("known", F.lit(True)), on="reservoir_id", how="left")
+    peak = F.coalesce(F.array_contains("peak_hours", F.col("hour")), F.lit(False))
+    x = x.withColumn("peak", peak).drop("peak_hours")
 
-    Release = circular moving average of inflow with half-width h (total inflow is kept); the
-    widest h whose storage swing fits between the storage limits, whose release stays below
-    capacity and above the floor in peak hours wins (h = 0 releases the inflow itself; the flat
-    release is the widest candidate). Storage starts at the lowest feasible level.
-    """
-    hws = sorted(set(half_widths or HALF_WIDTHS))
-    x = materialize(inflow_series(spark, tables_dir).select(*RY, "month", "day", "hour", "t",
-                                                            F.coalesce("inflow", F.lit(0.0)).alias("x")))
-    run = Window.partitionBy(*RY).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = x.select(*RY, "t", F.sum("x").over(run).alias("C"))
-    n = x.groupBy(*RY).agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("S"))
-    cand = F.array(*[F.lit(h) for h in hws], F.lit(-1))
-    rows = (x.join(n, RY)
-            .select(*RY, "month", "day", "hour", "t", "x", "n", "S", F.explode(cand).alias("h"))
-            .filter((F.col("h") < 0) | (2 * F.col("h") + 1 <= F.col("n"))))
-    lo, hi = F.col("t") - F.col("h"), F.col("t") + F.col("h")
-    rows = rows.select("*", F.pmod(lo - 1, F.col("n")).alias("i_lo"), F.pmod(hi, F.col("n")).alias("i_hi"),
-                       (lo - 1 < 0).alias("wrap_lo"), (hi >= F.col("n")).alias("wrap_hi"))
-    c_lo = cum.select(*RY, F.col("t").alias("i_lo"), F.col("C").alias("c_lo"))
-    c_hi = cum.select(*RY, F.col("t").alias("i_hi"), F.col("C").alias("c_hi"))
-    rows = rows.join(c_lo, [*RY, "i_lo"], "left").join(c_hi, [*RY, "i_hi"], "left")
-    c_lo_v = F.when(F.col("wrap_lo") & (lo - 1 == -1), F.lit(0.0)).when(F.col("wrap_lo"), F.col("c_lo") - F.col("S")).otherwise(F.col("c_lo"))
-    c_hi_v = F.when(F.col("wrap_hi"), F.col("c_hi") + F.col("S")).otherwise(F.col("c_hi"))
-    window_mean = (c_hi_v - c_lo_v) / (2 * F.col("h") + 1)
-    release = F.when(F.col("h") < 0, F.col("S") / F.col("n")).otherwise(window_mean)
-    sched = rows.select(*RY, "month", "day", "hour", "t", "x", "h", release.alias("release"))
-    runh = Window.partitionBy(*RY, "h").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sched = sched.withColumn("c", F.sum(F.col("x") - F.col("release")).over(runh))
-    lim = _limits(spark, tables_dir)
-    sched = lookup_join(sched, lim, on="reservoir_id", how="inner")
-    peak = F.array_contains(F.col("peak_hours"), F.col("hour"))
-    checks = (sched.groupBy(*RY, "h")
-              .agg(F.min("c").alias("cmin"), F.max("c").alias("cmax"), F.max("release").alias("rmax"),
-                   F.min(F.when(peak, F.col("release"))).alias("peak_min"),
-                   F.first("storage_min_mwh").alias("smin"), F.first("storage_max_mwh").alias("smax"),
-                   F.first("capacity_mw").alias("cap"), F.first("min_release_mw").alias("floor")))
-    ok = ((F.col("cmax") - F.col("cmin") <= F.col("smax") - F.col("smin"))
-          & (F.col("rmax") <= F.col("cap"))
-          & (F.col("peak_min").isNull() | (F.col("peak_min") >= F.col("floor"))))
-    width = F.when(F.col("h") < 0, F.lit(1 << 30)).otherwise(F.col("h"))
-    checks = checks.withColumn("feasible", ok).withColumn("width", width)
-    pick = Window.partitionBy(*RY).orderBy(F.col("feasible").desc(), F.when(F.col("feasible"), -F.col("width")).otherwise(F.col("width")))
-    best = (checks.withColumn("r", F.row_number().over(pick)).filter("r = 1")
-            .select(*RY, "h", "feasible", (F.col("smin") - F.col("cmin")).alias("s0")))
-    result = (sched.join(best, [*RY, "h"])
-              .select(*RY, "month", "day", "hour", "t", F.col("x").alias("inflow"), "release",
-                      (F.col("s0") + F.col("c")).alias("storage"),
-                      F.when(F.col("h") < 0, F.lit(None)).otherwise(F.col("h")).cast("int").alias("half_width"),
-                      (F.col("h") < 0).alias("flat"), "feasible"))
+    def run(rows: pd.DataFrame) -> pd.DataFrame:  # the hours of one reservoir-year
+        rows = rows.sort_values("t").reset_index(drop=True)
+        first = rows.iloc[0]
+        known = bool(pd.notna(first["known"]))
+        found = flattest_release(rows["inflow"].to_numpy(), rows["peak"].to_numpy() * first["min_release_mw"], first["capacity_mw"], first["storage_min_mwh"],
+                                 first["storage_max_mwh"]) if known else None
+        rows["release"], rows["storage"] = found or (None, None)
+        rows["feasible"] = found is not None if known else None
+        return rows[["reservoir_id", "year", "month", "day", "hour", "t", "inflow", "peak", "release", "storage", "feasible"]]
+
+    return x.groupBy(*RY).applyInPandas(run, "reservoir_id long, year int, month int, day int, hour int, t int, inflow double, "
+                                             "peak boolean, release double, storage double, feasible boolean")
+
+
+def reservoir_smoothing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flattest release per reservoir-year that keeps storage limits, capacity and peak-hour
+    floors and ends the year as it began; written and read back."""
     path = out_dir or new_output_dir(spark, "reservoir_schedule")
-    result.write.mode("errorifexists").parquet(path)
+    schedules(spark, tables_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def reservoir_report(spark: SparkSession, tables_dir: str, scheme: str = "quarter", out_dir: str | None = None) -> DataFrame:
+    """Inflow, release and storage per season of each smoothed reservoir-year, with its roughness."""
+    hours = reservoir_smoothing(spark, tables_dir, out_dir)
+    seasons = table(spark, tables_dir, "season_map").filter(F.col("scheme") == scheme).select("month", "season").distinct()
+    rough = roughness_of(hours.filter("feasible").select(*RY, "t", F.col("release").alias("x"))).select(*RY, F.col("score").alias("roughness"))
+    season = (lookup_join(hours, seasons, on="month", how="inner").groupBy(*RY, "season")
+              .agg(F.first("feasible").alias("feasible"), F.sum("inflow").alias("inflow_mwh"), F.sum("release").alias("release_mwh"),
+                   F.min("storage").alias("min_storage_mwh"), F.max("storage").alias("max_storage_mwh"), F.max("release").alias("max_release_mw"),
+                   F.min(F.when(F.col("peak"), F.col("release"))).alias("min_peak_release_mw")))
+    return season.join(rough, RY, "left").select(
+        "reservoir_id", "year", "season", "feasible", "inflow_mwh", "release_mwh", "min_storage_mwh", "max_storage_mwh",
+        "max_release_mw", "min_peak_release_mw", "roughness")
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of what the jobs return (used to test the jobs on small tables).
 
