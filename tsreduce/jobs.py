@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "demand_profile_export": selection.demand_profile_export,
     "selection_report": selection.selection_report,
     "repday_overlay_feed": selection.repday_overlay_feed,
+    "reduce_selection_series": selection.reduce_selection_series,
     "day_selection_classic": selection.day_selection_classic,
     # clustering of days and series
     "kmeans_days": clustering.kmeans_days,
@@ -83,6 +84,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hydro_scenarios": hydro.hydro_scenarios,
     # synthetic load
     "load_shape_coefficients": load.load_shape_coefficients,
+    "load_day_coefficients": load.load_day_coefficients,
     "synthetic_load": load.synthetic_load,
     "load_curve_feed": load.load_curve_feed,
     # reservoirs
@@ -91,6 +93,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reservoir_season_totals": reservoir.reservoir_season_totals,
     "flat_release_audit": reservoir.flat_release_audit,
     "reservoir_smoothing": reservoir.reservoir_smoothing,
+    "reservoir_report": reservoir.reservoir_report,
     # maps, web-service answers, incremental and streaming ingest
     "map_points_feed": maps.map_points_feed,
     "ingest_api_payloads": payloads.ingest_api_payloads,

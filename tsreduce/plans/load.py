@@ -49,6 +49,21 @@ def load_shape_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coefficients_of(materialize(load_rows(spark, tables_dir)))
 
 
+def day_coefficients_of(rows: DataFrame) -> DataFrame:
+    """Mean load of each day of a series' last year, relative to the mean day of its month."""
+    days = (rows.filter(F.col("year") == F.col("last_year")).groupBy(*SERIES, "year", "season", "day")
+            .agg(F.avg("value").alias("level")))
+    month = F.avg("level").over(Window.partitionBy(*SERIES, "season"))
+    return days.select(*SERIES, "year", "season", "day",
+                       (F.weekday(F.make_date("year", "season", "day")) + 1).cast("int").alias("weekday"),
+                       F.try_divide("level", month).alias("coefficient"))
+
+
+def load_day_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily load level of each series within its month, to tell working days from weekends."""
+    return day_coefficients_of(load_rows(spark, tables_dir))
+
+
 def synthetic_of(coef: DataFrame) -> DataFrame:
     """Month coefficient x hour coefficient over the 365 days of a non-leap year, scaled to max 1."""
     month = coef.filter(F.col("kind") == "month").select(*SERIES, F.col("position").alias("season"),
@@ -139,6 +154,12 @@ synthetic AS (
 LOAD_SHAPE_COEFFICIENTS_SQL = f"""WITH {LOAD_SHAPE_CTE}
 SELECT dataset, latitude, longitude, kind, position, coefficient FROM coef"""
 
+LOAD_DAY_COEFFICIENTS_SQL = f"""WITH {LOAD_SHAPE_CTE}
+SELECT dataset, latitude, longitude, year, season, day, CAST(isodow(make_date(year, season, day)) AS INTEGER) AS weekday,
+       level / nullif(avg(level) OVER (PARTITION BY dataset, latitude, longitude, season), 0) AS coefficient
+FROM (SELECT dataset, latitude, longitude, year, season, day, avg(value) AS level
+      FROM load_rows WHERE year = last_year GROUP BY dataset, latitude, longitude, year, season, day)"""
+
 SYNTHETIC_LOAD_SQL = f"""WITH {LOAD_SHAPE_CTE}
 SELECT dataset, latitude, longitude, season, day, hour, load_factor FROM synthetic"""
 
@@ -153,6 +174,7 @@ FROM synthetic s LEFT JOIN real r USING (dataset, latitude, longitude, season, d
 
 REFERENCE_SQL = {
     "load_shape_coefficients": LOAD_SHAPE_COEFFICIENTS_SQL,
+    "load_day_coefficients": LOAD_DAY_COEFFICIENTS_SQL,
     "synthetic_load": SYNTHETIC_LOAD_SQL,
     "load_curve_feed": LOAD_CURVE_FEED_SQL,
 }

@@ -22,6 +22,7 @@ from tsreduce.plans.features import (
     features,
     interactions_of,
     special_days_of,
+    standardise_of,
     without_special_days,
 )
 from tsreduce.plans.profile import round_decimal_sql
@@ -55,6 +56,11 @@ class SelectionInputs:
         special = materialize(special_days_of(feat))
         return cls(feat, special, without_special_days(feat, special), n_bins=n_bins)
 
+    def keep_series(self, kept: DataFrame) -> None:
+        """Go on with the curves of the ``kept`` (dataset, feature) only."""
+        self.series = self.series.join(kept, ["dataset", "feature"], "left_semi")
+        self.counts = self.counts.join(kept, ["dataset", "feature"], "left_semi")
+
     def bins(self) -> DataFrame:
         return duration_bins_of(self.series, self.n_bins)
 
@@ -336,13 +342,33 @@ def repday_overlay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repday_overlay_of(inp.features, classic_days(inp))
 
 
+def reduced_series_of(inp: SelectionInputs, n_series: int) -> DataFrame:
+    """Clusters of the base and interaction series, and the one that is ``kept`` of each."""
+    from tsreduce.plans.clustering import series_clusters_of
+
+    return series_clusters_of(standardise_of(inp.series), n_series).withColumnRenamed("representative", "kept")
+
+
+def reduce_selection_series(spark: SparkSession, tables_dir: str, n_series: int = 30, n_bins: int = 30,
+                            out_dir: str | None = None) -> DataFrame:
+    """Cut each dataset's base and interaction series to ``n_series`` real ones; their hourly values
+    are written as a table."""
+    inp = SelectionInputs.classic(spark, tables_dir, n_bins)
+    result = materialize(reduced_series_of(inp, n_series))
+    inp.keep_series(result.filter("kept").select("dataset", "feature"))
+    inp.series.write.mode("errorifexists").parquet(out_dir or new_output_dir(spark, "selection_series"))
+    return result
+
+
 def day_selection_classic(spark: SparkSession, tables_dir: str, n_days: int = 2, n_bins: int = 30,
-                          out_dir: str | None = None) -> DataFrame:
-    """Whole job: features, special days, interactions, optimal days, day types and files.
+                          n_series: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Whole job: features, special days, interactions, series reduction, optimal days, day types and files.
 
+    Days are chosen on at most ``n_series`` series of each dataset, each standing for similar ones.
     Returns the final day types with the duration-curve error of the selection.
     """
     inp = SelectionInputs.classic(spark, tables_dir, n_bins)
+    inp.keep_series(materialize(reduced_series_of(inp, n_series).filter("kept").select("dataset", "feature")))
     chosen = materialize(optimal_days_of(inp, n_days))
     days = materialize(finalise_of(inp.special, chosen.select("dataset", "season", "day", F.col("weight_int").alias("weight"))))
     path = out_dir or new_output_dir(spark, "day_selection_classic")
