@@ -10,28 +10,23 @@ No watermark is used: late corrections weeks after the hour must still win.
 from __future__ import annotations
 
 import os
-import sys
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tsreduce.functions.columns import nan_to_null, utc_date
+from tsreduce.functions.columns import nan_to_null, utc_date, utc_hour
 from tsreduce.plans.payloads import PARSED_PAYLOADS_SQL
 from tsreduce.plans.profile import CLEAN_PROFILE_CTE
 from tsreduce.session import new_output_dir
 from tsreduce.sources.payloads import COLUMNS, KEY as PAYLOAD_KEY, failed_answers, ok_answers, parse_answers
 
-# Ship this module's functions to the Python workers by value, so the package need not be
-# installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SERIES = ["dataset", "tech", "latitude", "longitude"]
 KEY = SERIES + ["ts"]
 
+# Every series-hour keeps its state, so the state must be able to outgrow an executor's memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -58,9 +53,16 @@ def _source_dir(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def _run(query_builder, checkpoint: str, sink: str):
-    q = (query_builder.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+def _run(spark: SparkSession, query_builder, checkpoint: str, sink: str):
+    """Run a stream until all present input is read; only this stream gets the state store."""
+    setting, store = STATE_STORE
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, store)
+    try:
+        q = (query_builder.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(setting, before)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
@@ -93,64 +95,31 @@ def stream_hourly_upsert(spark: SparkSession, tables_dir: str, out_dir: str | No
            .groupBy(*KEY).agg(F.max("o").alias("o"), F.count(F.lit(1)).alias("n_deliveries"))
            .select(*KEY, F.col("o.value").alias("value"), F.col("o.loaded_at").alias("loaded_at"), "n_deliveries"))
     changes = os.path.join(root, "changes")
-    _run(agg.writeStream.outputMode("update").foreachBatch(_append_changes(changes)),
+    _run(spark, agg.writeStream.outputMode("update").foreachBatch(_append_changes(changes)),
          os.path.join(root, "checkpoint"), changes)
     return current_rows(spark, changes, KEY)
 
 
-DAY_STATE = T.StructType([
-    T.StructField("hours", T.ArrayType(T.LongType())),
-    T.StructField("loaded", T.ArrayType(T.LongType())),
-    T.StructField("ok", T.ArrayType(T.BooleanType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
-DAY_OUT = T.StructType([
-    T.StructField("dataset", T.StringType()), T.StructField("tech", T.StringType()),
-    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-    T.StructField("date", T.DateType()), T.StructField("total", T.DoubleType()),
-    T.StructField("hours", T.LongType()), T.StructField("nulls", T.LongType()),
-])
-
-
-def _update_day(key, batches, state):
-    """State of one series-day: the winning delivery of each of its (at most 24 or 25) hours."""
-    if state.exists:
-        hours, loaded, ok, values = state.get
-        win = {h: (l, o, v) for h, l, o, v in zip(hours, loaded, ok, values)}
-    else:
-        win = {}
-    for pdf in batches:
-        for h, l, o, v in zip(pdf["h"], pdf["l"], pdf["ok"], pdf["v"]):
-            cand = (int(l), bool(o), float(v) if o else float("-inf"))
-            cur = win.get(int(h))
-            if cur is None or cand > (cur[0], cur[1], cur[2] if cur[1] else float("-inf")):
-                win[int(h)] = (int(l), bool(o), float(v) if o else None)
-    hs = sorted(win)
-    state.update((hs, [win[h][0] for h in hs], [win[h][1] for h in hs],
-                  [win[h][2] if win[h][1] else None for h in hs]))
-    total = float(sum(win[h][2] for h in hs if win[h][1]))
-    nulls = sum(1 for h in hs if not win[h][1])
-    yield pd.DataFrame([{"dataset": key[0], "tech": key[1], "latitude": key[2], "longitude": key[3],
-                         "date": key[4], "total": total, "hours": len(hs), "nulls": nulls}])
-
-
 def stream_daily_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Daily totals per series kept up to date from a stream; late corrections update the day.
 
-    State is kept per series-day (at most one entry per hour), so it stays small per key.
+    State is one row per series-day with the winning delivery of each of its 24 UTC hours.
     """
     root = out_dir or new_output_dir(spark, "stream_daily_totals")
     src = _stream(spark, _source_dir(tables_dir, "hourly_series"), max_files)
     v = nan_to_null(F.col("value"))
-    rows = src.select(*SERIES, utc_date("ts").alias("date"),
-                      F.unix_seconds("ts").alias("h"), F.unix_micros("loaded_at").alias("l"),
-                      v.isNotNull().alias("ok"), F.coalesce(v, F.lit(0.0)).alias("v"))
-    out = rows.groupBy(*SERIES, "date").applyInPandasWithState(
-        _update_day, DAY_OUT, DAY_STATE, "update", GroupStateTimeout.NoTimeout)
+    rows = src.select(*SERIES, utc_date("ts").alias("date"), utc_hour("ts").alias("hour"),
+                      F.struct("loaded_at", v.isNotNull().alias("ok"), v.alias("value")).alias("o"))
+    winners = [F.max(F.when(F.col("hour") == h, F.col("o"))).alias(f"h{h}") for h in range(24)]
+    day = F.filter(F.array(*[f"h{h}" for h in range(24)]), lambda o: o.isNotNull())
+    out = (rows.groupBy(*SERIES, "date").agg(*winners).select(*SERIES, "date", day.alias("day"))
+           .select(*SERIES, "date",
+                   F.aggregate("day", F.lit(0.0), lambda total, o: total + F.coalesce(o["value"], F.lit(0.0))).alias("total"),
+                   F.size("day").cast("long").alias("hours"),
+                   F.size(F.filter("day", lambda o: ~o["ok"])).cast("long").alias("nulls")))
     changes = os.path.join(root, "changes")
-    _run(out.writeStream.outputMode("update").foreachBatch(_append_changes(changes)),
+    _run(spark, out.writeStream.outputMode("update").foreachBatch(_append_changes(changes)),
          os.path.join(root, "checkpoint"), changes)
     return current_rows(spark, changes, SERIES + ["date"])
 
@@ -162,7 +131,7 @@ def stream_payload_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     root = out_dir or new_output_dir(spark, "stream_payload_ingest")
     src = _stream(spark, _source_dir(tables_dir, "api_payloads"), max_files)
     dead = os.path.join(root, "dead_letter")
-    _run(failed_answers(src).select("request_id", "dataset", "tech", "latitude", "longitude", "year",
+    _run(spark, failed_answers(src).select("request_id", "dataset", "tech", "latitude", "longitude", "year",
                                     "requested_at", "status")
          .writeStream.format("parquet").option("path", dead), os.path.join(root, "checkpoint_dead"), dead)
     parsed = parse_answers(ok_answers(src))
@@ -171,7 +140,7 @@ def stream_payload_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
         "dataset", "tech", "latitude", "longitude", F.col("w.year").alias("year"), "ts",
         F.col("w.local_time").alias("local_time"), F.col("w.value").alias("value"))
     changes = os.path.join(root, "changes")
-    _run(agg.writeStream.outputMode("update").foreachBatch(_append_changes(changes)),
+    _run(spark, agg.writeStream.outputMode("update").foreachBatch(_append_changes(changes)),
          os.path.join(root, "checkpoint"), changes)
     return current_rows(spark, changes, PAYLOAD_KEY).select(*COLUMNS)
 
