@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from conftest import tables
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from tsreduce.plans.hydro import (
     scenario_band_feed,
     scenario_probabilities,
     scenario_production,
+    synthetic_hydro_years,
     tail_years,
 )
+from tsreduce.sources.hydro import hydro_input
 
 
 def test_scenario_band_feed(spark):
@@ -60,3 +63,47 @@ def test_scenario_production(spark):
             assert row.gwh == pytest.approx(mean * MONTH_DAYS[month - 1] * 24 / 1000)
             assert row.probability == pytest.approx(probs[(basin, scenario)])
     assert sum(probs[key] for key in members if key[0] == reps[0].basin) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_synthetic_years_are_centres_of_all_year_cases(spark, size):
+    """Points from plain loops: the weighted centres give their mean, and no split into two by yearly output is much better."""
+    folder = tables(size)
+    values, plants = {}, {}
+    for r in hydro_input(spark, folder, 1980).collect():
+        plants.setdefault(r.basin, set()).add(r.plant_key)
+        if r.value_mw is not None:
+            values[r.basin, r.plant_key, r.year, r.month] = r.value_mw
+
+    def month_of(basin, plant, year, month):
+        if 7 <= month <= 10:
+            return values.get((basin, plant, year, month))
+        season = year + (month >= 11)
+        dry = [(season - 1, 11), (season - 1, 12), *((season, m) for m in range(1, 7))]
+        found = [values[basin, plant, *at] for at in dry if (basin, plant, *at) in values]
+        return sum(found) / len(found) if found else None
+
+    cases = [r.fraction for r in spark.read.parquet(f"{folder}/climate_cases.parquet").collect()]
+    points = {}
+    for basin, names in plants.items():
+        for year in {key[2] for key in values if key[0] == basin}:
+            grid = [[month_of(basin, plant, year, month) for plant in names] for month in range(1, 13)]
+            if all(v is not None for row in grid for v in row):
+                points.setdefault(basin, []).extend(np.array([sum(row) for row in grid]) * (1 + f) for f in cases)
+    got = {}
+    for r in synthetic_hydro_years(spark, folder).collect():
+        got.setdefault(r.basin, {}).setdefault((r.scenario, r.probability), {})[r.month] = r.value_mw
+    assert set(got) == set(points) and points
+    for basin, scenarios in got.items():
+        x = np.array(points[basin])
+        made = sorted(scenarios)
+        centres = np.array([[scenarios[key][m] for m in range(1, 13)] for key in made])
+        assert [number for number, _ in made] == list(range(1, len(made) + 1)) and (np.diff(centres.sum(1)) >= 0).all()
+        distance = ((x[:, None] - centres) ** 2).sum(2)
+        nearest = distance.argmin(1)
+        for i, (_, probability) in enumerate(made):
+            assert probability == pytest.approx((nearest == i).mean())
+            assert centres[i] == pytest.approx(x[nearest == i].mean(0))
+        order = x[np.argsort(x.sum(1))]
+        splits = [sum(((part - part.mean(0)) ** 2).sum() for part in (order[:i], order[i:])) for i in range(1, len(x))]
+        assert distance.min(1).sum() <= 1.1 * min(splits) + 1e-6

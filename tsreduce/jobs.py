@@ -82,6 +82,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scenario_probabilities": hydro.scenario_probabilities,
     "scenario_production": hydro.scenario_production,
     "hydro_scenarios": hydro.hydro_scenarios,
+    "synthetic_hydro_years": hydro.synthetic_hydro_years,
     # synthetic load
     "load_shape_coefficients": load.load_shape_coefficients,
     "load_day_coefficients": load.load_day_coefficients,

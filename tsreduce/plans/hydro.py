@@ -272,6 +272,42 @@ def scenario_production(spark: SparkSession, tables_dir: str, k: int = 3, diviso
                     (F.col("total_mw") * month_days() * 24 / 1000).alias("gwh"), "probability"))
 
 
+def full_years_of(df: DataFrame) -> DataFrame:
+    """Monthly basin totals of the years for which every plant of the basin has all twelve months.
+
+    Each dry month (November to June) of a plant counts with the mean of its seasonal year, also if it is missing.
+    """
+    value = df.filter(F.col("value_mw").isNotNull()).select("basin", "plant_key", "year", "month", "value_mw")
+    wet = F.col("month").between(7, 10)
+    season = F.col("year") + F.when(F.col("month") >= 11, 1).otherwise(0)
+    dry = (value.filter(~wet).groupBy("basin", "plant_key", season.alias("season")).agg(F.avg("value_mw").alias("value_mw"))
+           .withColumn("month", F.explode(F.array(*[F.lit(m) for m in (11, 12, 1, 2, 3, 4, 5, 6)])))
+           .select("basin", "plant_key", (F.col("season") - F.when(F.col("month") >= 11, 1).otherwise(0)).alias("year"),
+                   "month", "value_mw"))
+    plants = df.groupBy("basin").agg(F.count_distinct("plant_key").alias("plants"))
+    monthly = (value.filter(wet).unionByName(dry).groupBy("basin", "year", "month")
+               .agg(F.sum("value_mw").alias("value_mw"), F.count(F.lit(1)).alias("n")).join(plants, "basin"))
+    year = Window.partitionBy("basin", "year")
+    return (monthly.withColumn("full", F.count_if(F.col("n") == F.col("plants")).over(year) == 12)
+            .filter("full").select("basin", "year", "month", "value_mw"))
+
+
+def synthetic_hydro_years(spark: SparkSession, tables_dir: str, k: int = 2, from_year: int = 1980) -> DataFrame:
+    """Made-up hydro years per basin: the centres of its clustered years under all climate cases.
+
+    Scenarios are numbered by rising yearly output; ``probability`` is the share of year-case pairs in the cluster.
+    """
+    years = full_years_of(materialize(hydro_input(spark, tables_dir, from_year)))
+    points = materialize(in_all_cases(years, table(spark, tables_dir, "climate_cases"))
+                         .withColumn("point", F.to_json(F.struct("year", "case_name"))))
+    clusters = kmeans_groups(points, ["basin"], "point", "month", "value_mw", k).select("basin", "point", "cluster", "probability")
+    centres = (points.join(clusters, ["basin", "point"]).groupBy("basin", "cluster", "month")
+               .agg(F.avg("value_mw").alias("value_mw"), F.first("probability").alias("probability"))
+               .withColumn("total", F.sum("value_mw").over(Window.partitionBy("basin", "cluster"))))
+    rank = F.dense_rank().over(Window.partitionBy("basin").orderBy("total", "cluster"))
+    return centres.select("basin", rank.alias("scenario"), F.col("month").cast("int").alias("month"), "value_mw", "probability")
+
+
 def hydro_scenarios(spark: SparkSession, tables_dir: str, k: int = 3, divisor: int = 20,
                     from_year: int = 1980, out_dir: str | None = None) -> DataFrame:
     """Whole job: availability per climate case, scenario, plant and month (hydro and other plants),
