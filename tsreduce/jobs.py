@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tsreduce.plans import clustering, features, hydro, load, maps, payloads, profile, reservoir, selection, upsert
+from tsreduce.plans import clustering, features, hydro, irregularities, load, maps, payloads, profile, reservoir, selection, upsert
 from tsreduce.streaming import hourly as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "null_audit": profile.null_audit,
     "location_match_audit": profile.location_match_audit,
     "hourly_completeness_audit": profile.hourly_completeness_audit,
+    "series_irregularities": irregularities.series_irregularities,
     "densify_profile": profile.densify_profile,
     "representative_year_profile": profile.representative_year_profile,
     "representative_year_cf": profile.representative_year_cf,
