@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tsreduce.plans import clustering, features, hydro, irregularities, load, maps, payloads, profile, reservoir, selection, upsert
+from tsreduce.plans import clustering, features, hydro, irregularities, load, maps, payloads, profile, reservoir, seasons, selection, upsert
 from tsreduce.streaming import hourly as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dataset_overview": profile.dataset_overview,
     "multi_year_wide_export": profile.multi_year_wide_export,
     "regroup_seasons": profile.regroup_seasons,
+    "derive_season_map": seasons.derive_season_map,
     "approx_quantile_band": profile.approx_quantile_band,
     "approx_boxplot_feed": profile.approx_boxplot_feed,
     # single-year features
