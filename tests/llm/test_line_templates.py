@@ -33,3 +33,10 @@ def test_varying_templates_go_and_copies_stay(spark):
         else:
             assert (row.text, row.dropped_lines) == (before[row.doc_id], 0)
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_a_refrain_of_one_document_stays(spark):
+    draw = random.Random(3)
+    song = "\n".join(f"{prose(draw)}\nand so we sail away" for _ in range(30))
+    docs = spark.createDataFrame([(1, song)] + [(i, prose(draw)) for i in range(2, 20)], "doc_id long, text string")
+    assert drop_recurring_lines(docs).filter("dropped_lines > 0").count() == 0

@@ -88,9 +88,11 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, min_spread: float = 0.5
         F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
         F.sum(F.when(F.col("constant") == 1, F.xxhash64("at", "value") % (1 << 58)).otherwise(0)).alias("template"),
     ).filter(F.col("share") >= min_constant).drop("share"))
-    places = templates.groupBy("leaf", "template", "around").agg(F.count("*").alias("n"))
-    recurring = places.groupBy("leaf", "template").agg(F.count("*").alias("places"), F.sum("n").alias("lines")).filter(
-        (F.col("lines") >= min_docs) & (F.col("places") >= min_spread * F.col("lines")) & (F.col("places") >= min_docs * min_spread))
+    documents = templates.groupBy("leaf", "template", "doc_id").agg(F.count("*").alias("n")).groupBy("leaf", "template").agg(
+        F.count("*").alias("documents"), F.sum("n").alias("lines")).filter(F.col("documents") >= min_docs)
+    places = templates.groupBy("leaf", "template", "around").count().groupBy("leaf", "template").agg(F.count("*").alias("places"))
+    recurring = documents.join(places, ["leaf", "template"]).filter(
+        (F.col("places") >= min_spread * F.col("lines")) & (F.col("places") >= min_docs * min_spread))
     return templates.join(recurring, ["leaf", "template"], "left_semi").select("doc_id", "line")
 
 
