@@ -131,6 +131,16 @@ def test_no_exchange_or_new_split_is_better(n_days):
             assert np.abs(target - moved / moved.sum() * total @ curves[tried]).sum() >= error * (1 - 1e-6)
 
 
+def test_two_days_of_a_whole_month_are_the_best_pair():
+    draw = np.random.default_rng(31)
+    for _ in range(10):
+        curves = np.sort(draw.random((31, 40)), axis=1)[:, ::-1]
+        target = curves.mean(0)
+        _, _, error = best_days(target * 31, curves, 31.0, 2)
+        best = min(exact_min(target, a, b, 31) for a, b in itertools.combinations(curves, 2))
+        assert error / 31 == pytest.approx(best, abs=1e-9)
+
+
 def test_whole_weights_keep_the_season_length():
     draw = np.random.default_rng(4)
     for n in (2, 3, 4):
