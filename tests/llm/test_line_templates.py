@@ -40,3 +40,16 @@ def test_a_refrain_of_one_document_stays(spark):
     song = "\n".join(f"{prose(draw)}\nand so we sail away" for _ in range(30))
     docs = spark.createDataFrame([(1, song)] + [(i, prose(draw)) for i in range(2, 20)], "doc_id long, text string")
     assert drop_recurring_lines(docs).filter("dropped_lines > 0").count() == 0
+
+
+def test_passages_of_several_lines_go_and_edited_copies_stay(spark):
+    draw = random.Random(4)
+    passage = "All rights are with us\nask before you print this\nor write to our office"
+    rows = [(i, f"{prose(draw, 40)}\n{passage}") for i in range(12)]
+    original = [prose(draw, 20) for _ in range(6)]
+    for i in range(100, 300):  # made-up copies, each with one word changed
+        lines = [x.split() for x in original]
+        draw.choice(lines)[draw.randrange(20)] = f"edit{i}"
+        rows.append((i, "\n".join(map(" ".join, lines))))
+    dropped = {r.doc_id: r.dropped_lines for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert dropped == {i: 3 if i < 100 else 0 for i, _ in rows}

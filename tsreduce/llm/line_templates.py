@@ -5,9 +5,9 @@ it is seen as at most eight fields of consecutive words. A field value that many
 share is part of a template, any other is a variable. Lines whose template recurs in many documents
 are dropped.
 
-Copies of a whole document also repeat its lines, but always between the same neighbours. A
-template therefore only counts as boilerplate if its places differ: most of its documents must have
-other lines around it.
+Copies of a whole document also repeat its lines. Documents that share most of their runs of three
+words therefore count as one, however many there are. Each document has a sketch of these runs, and
+a template is boilerplate if enough of its documents have sketches that are unlike each other.
 """
 
 from __future__ import annotations
@@ -24,12 +24,65 @@ from tsreduce.operators.materialize import materialize
 from tsreduce.sources.tables import table
 
 FIELDS = 8
+SLOTS = 16  # bytes of a document's sketch
+ALIKE = 8  # equal bytes of two sketches from which their documents count as one
+_SLOT_VALUES = np.random.default_rng(9).integers(1, 1 << 63, SLOTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _DIGITS = np.zeros(256, bool)
 _DIGITS[48:58] = True
 
 
+def _sketches(hashes: SpanHashes, word_starts: np.ndarray, word_ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers for each document: per byte, the least of differently mixed hashes of its runs of three words.
+
+    ``first`` holds the place of each document's first word; each has one at least.
+    """
+    counts = np.diff(np.append(first, len(word_starts)))
+    begin, last = np.repeat(first, counts), np.repeat(first + counts - 1, counts)
+    begin = np.maximum(np.minimum(np.arange(len(word_starts)), last - 2), begin)
+    run = hashes.of(word_starts[begin], word_ends[np.minimum(begin + 2, last)])
+    sketch = np.zeros((len(first), SLOTS), np.uint8)
+    for slot in range(SLOTS):
+        least = np.minimum.reduceat(run * _SLOT_VALUES[slot], first)
+        sketch[:, slot] = mix(least) >> np.uint64(56)
+    return sketch.view(np.int64)
+
+
+def _unlike(keys: np.ndarray, sketches: np.ndarray, enough: int) -> np.ndarray:
+    """Places of up to ``enough`` rows of each key whose sketches are unlike each other."""
+    left, chosen = np.argsort(keys, kind="stable"), []
+    for _ in range(enough):
+        if not len(left):
+            break
+        new = np.append(True, keys[left[1:]] != keys[left[:-1]])
+        heads = left[new]
+        chosen.append(heads)
+        head = heads[np.cumsum(new) - 1]
+        equal = (sketches[left].view(np.uint8) == sketches[head].view(np.uint8)).sum(1)
+        left = left[equal < ALIKE]
+    return np.concatenate(chosen) if chosen else left
+
+
+def _distinct_documents(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``(template, s0, s1)`` without those that add no unlike document.
+
+    What is left of a batch's last template goes on to the next batch, so sorted rows leave at most
+    ``enough`` of each template, and unsorted ones a few more.
+    """
+    keys, sketches = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
+    for batch in batches:
+        new = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
+        keys, sketches = np.append(keys, new[0]), np.concatenate([sketches, np.stack(new[1:], 1)])
+        places = _unlike(keys, sketches, enough)
+        keys, sketches = keys[places], sketches[places]
+        if len(keys):
+            done = keys != keys.max()
+            yield pa.RecordBatch.from_arrays([pa.array(x[done]) for x in (keys, *sketches.T)], names=["template", "s0", "s1"])
+            keys, sketches = keys[~done], sketches[~done]
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *sketches.T)], names=["template", "s0", "s1"])
+
+
 def _parse(batches: Iterator[pa.RecordBatch], depth: int, shortest: int) -> Iterator[pa.RecordBatch]:
-    """Leaf, neighbours and fields of each line of at least ``shortest`` words."""
+    """Leaf, fields and the document's sketch of each line of at least ``shortest`` words."""
     for batch in pieces(batches):
         data, bounds = buffer_of(batch.column("text"))
         hashes = SpanHashes(data)
@@ -40,10 +93,10 @@ def _parse(batches: Iterator[pa.RecordBatch], depth: int, shortest: int) -> Iter
         starts, ends, first, last = starts[spoken], ends[spoken], first[spoken], last[spoken]
         document, n = document_of(starts, bounds), last - first
 
-        line = hashes.of(starts, ends)
-        same = document[1:] == document[:-1]
-        around = np.zeros((2, len(line)), np.uint64)  # the lines before and after; 0 at a document's ends
-        around[0, 1:], around[1, :-1] = line[:-1] * same, line[1:] * same
+        spoken_documents, its_document = np.unique(document, return_inverse=True)
+        sketches = np.zeros((0, 2), np.int64)
+        if len(spoken_documents):
+            sketches = _sketches(hashes, word_starts, word_ends, np.searchsorted(word_starts, bounds[spoken_documents]))[its_document]
 
         digits = np.concatenate([[0], np.cumsum(_DIGITS[data])])
         leaf = n.astype(np.uint64)
@@ -63,37 +116,43 @@ def _parse(batches: Iterator[pa.RecordBatch], depth: int, shortest: int) -> Iter
         fields = (fields[long] >> np.uint64(32)).astype(np.uint32).view(np.int32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc_ids[document[long]], pa.int64()), pa.array(number[long].astype(np.int32)), pa.array(leaf[long].view(np.int64)),
-             pa.array(mix(around[0] * np.uint64(3) + around[1])[long].view(np.int64)),
+             pa.array(sketches[long, 0]), pa.array(sketches[long, 1]),
              pa.FixedSizeListArray.from_arrays(pa.array(fields.reshape(-1)), FIELDS).cast(pa.list_(pa.int32()))],
-            names=["doc_id", "line", "leaf", "around", "fields"])
+            names=["doc_id", "line", "leaf", "s0", "s1", "fields"])
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 10, min_spread: float = 0.5, min_constant: float = 0.6,
+def recurring_lines(docs: DataFrame, min_docs: int = 10, min_constant: float = 0.6,
                     depth: int = 2, shortest: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``line`` (its number among the lines that have words) of each boilerplate line.
 
-    A template recurs in at least ``min_docs`` documents, with neighbours that differ in at least
-    ``min_spread`` of them, and is constant in at least ``min_constant`` of its fields. Lines of under
-    ``shortest`` words are left alone, and so are missing texts and rows without an id.
+    A template recurs in at least ``min_docs`` documents that are no copies of each other, and is
+    constant in at least ``min_constant`` of its fields. Lines of under ``shortest`` words are left
+    alone, and so are missing texts and rows without an id.
     """
     lines = materialize(id_and_text(docs, id_col, text_col).filter("doc_id IS NOT NULL").mapInArrow(
-        lambda batches: _parse(batches, depth, shortest), "doc_id long, line int, leaf long, around long, fields array<int>"))
+        lambda batches: _parse(batches, depth, shortest), "doc_id long, line int, leaf long, s0 long, s1 long, fields array<int>"))
     busy = lines.groupBy("leaf").count().filter(F.col("count") >= min_docs).select("leaf")
-    fields = lines.join(busy, "leaf", "left_semi").select("doc_id", "line", "leaf", "around", F.posexplode("fields").alias("at", "value"))
+    fields = lines.join(busy, "leaf", "left_semi").select("doc_id", "line", "leaf", "s0", "s1", F.posexplode("fields").alias("at", "value"))
     fields = fields.filter("value <> 0")
     constant = fields.groupBy("leaf", "at", "value").count().filter(F.col("count") >= min_docs).drop("count")
     marked = fields.join(constant.withColumn("constant", F.lit(1)), ["leaf", "at", "value"], "left")
     # A sum of hashes is the same in any order of the fields.
-    templates = materialize(marked.groupBy("doc_id", "line", "leaf", "around").agg(
+    templates = materialize(marked.groupBy("doc_id", "line", "leaf", "s0", "s1").agg(
         F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
         F.sum(F.when(F.col("constant") == 1, F.xxhash64("at", "value") % (1 << 58)).otherwise(0)).alias("template"),
-    ).filter(F.col("share") >= min_constant).drop("share"))
-    documents = templates.groupBy("leaf", "template", "doc_id").agg(F.count("*").alias("n")).groupBy("leaf", "template").agg(
-        F.count("*").alias("documents"), F.sum("n").alias("lines")).filter(F.col("documents") >= min_docs)
-    places = templates.groupBy("leaf", "template", "around").count().groupBy("leaf", "template").agg(F.count("*").alias("places"))
-    recurring = documents.join(places, ["leaf", "template"]).filter(
-        (F.col("places") >= min_spread * F.col("lines")) & (F.col("places") >= min_docs * min_spread))
-    return templates.join(recurring, ["leaf", "template"], "left_semi").select("doc_id", "line")
+    ).filter(F.col("share") >= min_constant).select("doc_id", "line", "s0", "s1", F.xxhash64("leaf", "template").alias("template")))
+    recurring = _recurring(templates.select("template", "s0", "s1"), min_docs)
+    return templates.join(recurring, "template", "left_semi").select("doc_id", "line")
+
+
+def _recurring(places: DataFrame, min_docs: int) -> DataFrame:
+    """Each ``template`` that ``min_docs`` documents have which are no copies of each other."""
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _distinct_documents(batches, min_docs)
+
+    columns = "template long, s0 long, s1 long"
+    few = places.mapInArrow(distinct, columns).repartition("template").sortWithinPartitions("template")
+    return few.mapInArrow(distinct, columns).groupBy("template").count().filter(F.col("count") >= min_docs).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
