@@ -53,3 +53,10 @@ def test_passages_of_several_lines_go_and_edited_copies_stay(spark):
         rows.append((i, "\n".join(map(" ".join, lines))))
     dropped = {r.doc_id: r.dropped_lines for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert dropped == {i: 3 if i < 100 else 0 for i, _ in rows}
+
+
+def test_fields_vary_also_where_each_value_is_frequent(spark):
+    draw = random.Random(5)
+    rows = [(i, f"{prose(draw, 30)}\nPosted by user{i % 30} on day{i // 30} from mobile") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert drop_recurring_lines(docs).filter("dropped_lines = 1").count() == 600

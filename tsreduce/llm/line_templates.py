@@ -1,9 +1,9 @@
 """Boilerplate lines that recur across documents, also where a few of their fields vary.
 
 Every line goes down a tree of fixed depth: its number of words, then its first words. In the leaf
-it is seen as at most eight fields of consecutive words. A field value that many lines of the leaf
-share is part of a template, any other is a variable. Lines whose template recurs in many documents
-are dropped.
+it is seen as at most eight fields of consecutive words. A template fixes the values of just enough
+of these fields and leaves the others open, whatever stands there and however often. All templates
+that a line fits are tried, and the line is dropped if one of them recurs in many documents.
 
 Copies of a whole document also repeat its lines. Documents that share most of their runs of three
 words therefore count as one, however many there are. Each document has a sketch of these runs, and
@@ -13,6 +13,7 @@ a template is boilerplate if enough of its documents have sketches that are unli
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,26 @@ def _distinct_documents(batches: Iterator[pa.RecordBatch], enough: int) -> Itera
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *sketches.T)], names=["template", "s0", "s1"])
 
 
+def _templates(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each ``template`` that a line fits, with the columns ``names`` of the line.
+
+    It fixes ``fixed`` fields. Those with value 0 are too rare to be fixed.
+    """
+    for batch in batches:
+        leaf, fixed = batch.column("leaf").to_numpy(), batch.column("fixed").to_numpy()
+        fields = batch.column("fields").flatten().to_numpy().reshape(-1, FIELDS)
+        values = mix(fields.view(np.uint32).astype(np.uint64) * np.uint64(FIELDS) + np.arange(FIELDS, dtype=np.uint64))
+        lines, templates = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for n in np.unique(fixed):
+            for chosen in map(list, combinations(range(FIELDS), int(n))):
+                fits = np.flatnonzero((fixed == n) & (fields[:, chosen] != 0).all(1))
+                lines.append(fits)
+                templates.append(mix(leaf[fits].view(np.uint64) + values[fits][:, chosen].sum(1, dtype=np.uint64)))
+        lines = pa.array(np.concatenate(lines))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(templates).view(np.int64)), *(batch.column(x).take(lines) for x in names)],
+                                         names=["template", *names])
+
+
 def _parse(batches: Iterator[pa.RecordBatch], depth: int, shortest: int) -> Iterator[pa.RecordBatch]:
     """Leaf, fields and the document's sketch of each line of at least ``shortest`` words."""
     for batch in pieces(batches):
@@ -125,8 +146,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, min_constant: float = 0
                     depth: int = 2, shortest: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``line`` (its number among the lines that have words) of each boilerplate line.
 
-    A template recurs in at least ``min_docs`` documents that are no copies of each other, and is
-    constant in at least ``min_constant`` of its fields. Lines of under ``shortest`` words are left
+    A template recurs in at least ``min_docs`` documents that are no copies of each other, and
+    ``min_constant`` of its fields are the same in all of them. Lines of under ``shortest`` words are left
     alone, and so are missing texts and rows without an id.
     """
     lines = materialize(id_and_text(docs, id_col, text_col).filter("doc_id IS NOT NULL").mapInArrow(
@@ -134,25 +155,26 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, min_constant: float = 0
     busy = lines.groupBy("leaf").count().filter(F.col("count") >= min_docs).select("leaf")
     fields = lines.join(busy, "leaf", "left_semi").select("doc_id", "line", "leaf", "s0", "s1", F.posexplode("fields").alias("at", "value"))
     fields = fields.filter("value <> 0")
-    constant = fields.groupBy("leaf", "at", "value").count().filter(F.col("count") >= min_docs).drop("count")
-    marked = fields.join(constant.withColumn("constant", F.lit(1)), ["leaf", "at", "value"], "left")
-    # A sum of hashes is the same in any order of the fields.
-    templates = materialize(marked.groupBy("doc_id", "line", "leaf", "s0", "s1").agg(
-        F.avg(F.coalesce("constant", F.lit(0))).alias("share"),
-        F.sum(F.when(F.col("constant") == 1, F.xxhash64("at", "value") % (1 << 58)).otherwise(0)).alias("template"),
-    ).filter(F.col("share") >= min_constant).select("doc_id", "line", "s0", "s1", F.xxhash64("leaf", "template").alias("template")))
-    recurring = _recurring(templates.select("template", "s0", "s1"), min_docs)
-    return templates.join(recurring, "template", "left_semi").select("doc_id", "line")
-
-
-def _recurring(places: DataFrame, min_docs: int) -> DataFrame:
-    """Each ``template`` that ``min_docs`` documents have which are no copies of each other."""
+    # Values of fewer lines can't be fixed in a template of so many documents.
+    common = fields.groupBy("leaf", "at", "value").count().filter(F.col("count") >= min_docs).drop("count")
+    marked = fields.join(common.withColumn("common", F.lit(1)), ["leaf", "at", "value"], "left")
+    fits = materialize(marked.groupBy("doc_id", "line", "leaf", "s0", "s1").agg(
+        F.ceil(F.count("*") * min_constant - 1e-9).cast("int").alias("fixed"), F.count("common").alias("common"),
+        F.array(*(F.coalesce(F.max(F.when((F.col("at") == i) & (F.col("common") == 1), F.col("value"))), F.lit(0)) for i in range(FIELDS))).alias("fields"),
+    ).filter("common >= fixed").drop("common").withColumn("kind", F.xxhash64("leaf", "fields")))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _distinct_documents(_templates(batches, ["s0", "s1"]), min_docs)
+
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _distinct_documents(batches, min_docs)
 
     columns = "template long, s0 long, s1 long"
-    few = places.mapInArrow(distinct, columns).repartition("template").sortWithinPartitions("template")
-    return few.mapInArrow(distinct, columns).groupBy("template").count().filter(F.col("count") >= min_docs).select("template")
+    few = fits.select("leaf", "fixed", "fields", "s0", "s1").mapInArrow(places, columns).repartition("template").sortWithinPartitions("template")
+    recurring = few.mapInArrow(distinct, columns).groupBy("template").count().filter(F.col("count") >= min_docs).select("template")
+    kinds = fits.select("leaf", "fixed", "fields", "kind").dropDuplicates(["kind"]).mapInArrow(
+        lambda batches: _templates(batches, ["kind"]), "template long, kind long")
+    return fits.join(kinds.join(recurring, "template", "left_semi").select("kind").distinct(), "kind", "left_semi").select("doc_id", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
