@@ -91,7 +91,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 class SpanHashes:
     """64-bit hashes of any spans of a buffer, from running sums of a polynomial.
 
-    Equal bytes have equal hashes in every batch and task.
+    Equal bytes have equal hashes in every batch and task. Instead of bytes, ``data`` can be any
+    64-bit values, such as hashes of words.
     """
 
     _powers = np.ones(1, np.uint64)
@@ -104,7 +105,8 @@ class SpanHashes:
             cls._powers, cls._inverses = (np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, x, np.uint64))])
                                           for x in (_ODD, _ODD_INVERSE))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * cls._powers[:len(data)], out=self.sums[1:])
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * cls._powers[:len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self._inverses[starts] + (ends - starts).astype(np.uint64))
