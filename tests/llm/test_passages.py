@@ -67,8 +67,8 @@ def test_automaton_tells_the_first_document_of_each_window():
     automaton = PassageAutomaton()
     automaton.add(known, 7)
     automaton.add(known[3:17], 2)
-    assert automaton.ready().firsts([b"new", *known[:15], b"19"]) == [None, 7, 7, 7, None]
-    assert automaton.firsts(known) == [7, 7, 7, 2, 2, 7, 7, 7]
+    assert automaton.ready().firsts([b"new", *known[:15], b"19"]) == {7: 0b01110}
+    assert automaton.firsts(known) == {7: 0b11100111, 2: 0b00011000}
 
 
 def test_empty_table_and_checksums_of_the_job(spark, tmp_path):

@@ -180,34 +180,59 @@ class PassageAutomaton:
         self._automaton.make_automaton()
         return self
 
-    def firsts(self, sequence: list[bytes]) -> list[int | None]:
-        """For each window of a sequence, the first document that has it; None where none is known."""
-        found: list[int | None] = [None] * (len(sequence) - WINDOW + 1)
-        for end, index in self._automaton.iter(tuple(self._numbers.get(word, 0) for word in sequence)):
-            found[end - WINDOW + 1] = self._firsts[index]
+    def firsts(self, sequence: list[bytes]) -> dict[int, int]:
+        """First documents of the windows of a sequence, each with one bit for every window that it was first to have."""
+        found: dict[int, int] = {}
+        for end, index in self._automaton.iter(tuple([self._numbers.get(word, 0) for word in sequence])):
+            first = self._firsts[index]
+            found[first] = found.get(first, 0) | 1 << end - WINDOW + 1
         return found
 
 
-def _located(rows: list[tuple[int, list[bytes]]], automaton: PassageAutomaton) -> pa.RecordBatch:
-    return _batch(stretch=pa.array([stretch for stretch, _ in rows], pa.int64()),
-                  firsts=pa.array([automaton.firsts(sequence) for _, sequence in rows], pa.list_(pa.int64())))
+LOCATED = "stretch long, first long, windows int"
+
+
+def _located(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    stretch, first, windows = zip(*rows, strict=True) if rows else ((), (), ())
+    return _batch(stretch=pa.array(stretch, pa.int64()), first=pa.array(first, pa.int64()), windows=pa.array(windows, pa.int32()))
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of stretches sorted by phrase; all stretches with one phrase share an automaton."""
-    held, size, last = {}, 0, None
-    automaton = PassageAutomaton()
-    for batch in batches:
-        for phrase, stretch, doc, wording in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if size > TOGETHER and phrase != last:
-                yield _located([*held.items()], automaton.ready())
-                held, size, automaton = {}, 0, PassageAutomaton()
-            last, sequence = phrase, wording.split()
-            automaton.add(sequence, doc)
-            held[stretch] = sequence
-            size += len(sequence)
-    if held:
-        yield _located([*held.items()], automaton.ready())
+
+    def groups() -> Iterator[dict[int, tuple[int, bytes]]]:
+        group: dict[int, tuple[int, bytes]] = {}
+        last = None
+        for batch in batches:
+            for phrase, stretch, doc, wording in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if phrase != last and group:
+                    yield group
+                    group = {}
+                last = phrase
+                known = group.get(stretch)
+                group[stretch] = (doc if known is None else min(doc, known[0]), wording)
+        if group:
+            yield group
+
+    def settle() -> pa.RecordBatch:
+        automaton.ready()
+        return _located(ready + [(stretch, first, windows) for stretch, sequence in held for first, windows in automaton.firsts(sequence).items()])
+
+    ready, held, size, automaton = [], [], 0, PassageAutomaton()
+    for group in groups():
+        if len(group) == 1:  # the phrase has the same words around it everywhere
+            (stretch, (doc, wording)), = group.items()
+            ready.append((stretch, doc, (1 << wording.count(b" ") + 2 - WINDOW) - 1))
+        else:
+            for stretch, (doc, wording) in group.items():
+                sequence = wording.split()
+                automaton.add(sequence, doc)
+                held.append((stretch, sequence))
+                size += len(sequence)
+        if size > TOGETHER or len(ready) > TOGETHER:
+            yield settle()
+            ready, held, size, automaton = [], [], 0, PassageAutomaton()
+    yield settle()
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,10 +267,10 @@ def _locate_common(wordings: DataFrame) -> DataFrame:
                 automaton.add(window.split(), doc)
             automaton.ready()
             for batch in batches:
-                yield _located([(stretch, wording.split()) for stretch, wording in
-                                zip(batch.column("stretch").to_pylist(), batch.column("words").to_pylist(), strict=True)], automaton)
+                yield _located([(stretch, first, bits) for stretch, wording in zip(batch.column("stretch").to_pylist(), batch.column("words").to_pylist(), strict=True)
+                                for first, bits in automaton.firsts(wording.split()).items()])
 
-        located = wordings.mapInArrow(run, "stretch long, firsts array<long>")
+        located = wordings.mapInArrow(run, LOCATED)
         found = located if found is None else found.union(located)
     return found
 
@@ -271,10 +296,10 @@ def repeated_windows(docs: DataFrame, largest: int = 20_000) -> DataFrame:
     wordings = docs.mapInArrow(lambda batches: _wordings(batches, shared.value, firsts.value),
                                "phrase long, stretch long, doc_id long, words binary")
     if common.isEmpty():
-        located = _sorted(wordings).mapInArrow(_locate, "stretch long, firsts array<long>")
+        located = _sorted(wordings).mapInArrow(_locate, LOCATED)
     else:
         wordings, common = materialize(wordings), F.broadcast(common)
-        located = _sorted(wordings.join(common, "phrase", "left_anti")).mapInArrow(_locate, "stretch long, firsts array<long>")
+        located = _sorted(wordings.join(common, "phrase", "left_anti")).mapInArrow(_locate, LOCATED)
         more = _locate_common(materialize(wordings.join(common, "phrase", "left_semi").join(kinds.select("stretch", "last"), "stretch")))
         located = located if more is None else located.union(more)
     # Stretches with many places go to all tasks, so that none is held up by them; they are at most ten thousand too.
@@ -282,9 +307,7 @@ def repeated_windows(docs: DataFrame, largest: int = 20_000) -> DataFrame:
     located = materialize(located)
     found = stretches.join(frequent, "stretch", "left_anti").join(located, "stretch").union(
         stretches.join(F.broadcast(located.join(frequent, "stretch", "left_semi")), "stretch"))
-    earlier = F.aggregate(F.transform("firsts", lambda first, at: F.when(first < F.col("doc_id"), F.pow(F.lit(2), at).cast("int")).otherwise(0)),
-                          F.lit(0), lambda a, b: a + b)
-    return found.select("doc_id", "place", earlier.alias("windows")).filter("windows > 0")
+    return found.filter("first < doc_id").select("doc_id", "place", "windows")
 
 
 def _sorted(wordings: DataFrame) -> DataFrame:
