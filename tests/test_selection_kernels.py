@@ -8,10 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tsreduce.operators.selection import best_weight
-from tsreduce.operators.day_sets import best_days, whole_numbers
+from tsreduce.operators.day_sets import best_days, least_absolute, whole_weights
 from tsreduce.operators.duration import exceeded_bins
-from tsreduce.plans.selection import SelectionInputs, optimal_days_of, two_day_choice
+from tsreduce.plans.selection import SelectionInputs, optimal_days_of, three_day_choice, two_day_choice
 
 
 def mix_error(l, a1, a2, d, w):
@@ -26,28 +25,6 @@ def exact_min(l, a1, a2, d):
     return min(mix_error(l, a1, a2, d, w) for w in cands)
 
 
-def test_best_weight_matches_brute_force(spark):
-    rng = np.random.default_rng(7)
-    rows, truth = [], {}
-    for g in range(12):
-        n, d = int(rng.integers(1, 40)), int(rng.integers(1, 31))
-        l, a1, a2 = rng.random(n), rng.random(n), rng.random(n)
-        if g % 4 == 0:
-            a2[: n // 2] = a1[: n // 2]  # rows where both days agree add a constant
-        if g == 5:
-            a2 = a1.copy()  # curves that agree everywhere
-        truth[g] = (l, a1, a2, d)
-        rows += [(g, float(x), float(y), float(z), d) for x, y, z in zip(l, a1, a2)]
-    df = spark.createDataFrame(rows, "g int, l double, a1 double, a2 double, D int")
-    groups = df.groupBy("g").agg(F.first("D").alias("D"), F.sum(F.abs(F.col("l") - F.col("a1"))).alias("T"))
-    got = {r.g: r for r in best_weight(df, groups, ["g"]).collect()}
-    assert set(got) == set(truth)
-    for g, (l, a1, a2, d) in truth.items():
-        assert got[g].err == pytest.approx(exact_min(l, a1, a2, d), abs=1e-9)
-        assert 0 <= got[g].w <= d
-        assert mix_error(l, a1, a2, d, got[g].w) == pytest.approx(got[g].err, abs=1e-9)
-
-
 def tiny_features(spark, n_days=7, seed=3):
     """Made-up hourly features of one dataset and season: two zones of PV and one Load."""
     rng = np.random.default_rng(seed)
@@ -84,9 +61,9 @@ def test_two_days_match_brute_force(spark):
     l, vec, d_s, days = shares(inp)
     best = min(exact_min(l, vec[i], vec[j], d_s) for i, j in itertools.combinations(days, 2))
     assert got[0].error == pytest.approx(best, abs=1e-9)
-    own = mix_error(l, vec[got[0].day_1], vec[got[0].day_2], d_s, got[0].w_1)
+    own = mix_error(l, vec[got[0].day_1], vec[got[0].day_2], d_s, got[0].weight_1)
     assert own == pytest.approx(best, abs=1e-9)
-    assert got[0].weight_1 + got[0].weight_2 == d_s
+    assert got[0].weight_1 + got[0].weight_2 == pytest.approx(d_s)
 
 
 def test_more_days_never_worse_and_weights_sum(spark):
@@ -141,13 +118,79 @@ def test_two_days_of_a_whole_month_are_the_best_pair():
         assert error / 31 == pytest.approx(best, abs=1e-9)
 
 
-def test_whole_weights_keep_the_season_length():
-    draw = np.random.default_rng(4)
-    for n in (2, 3, 4):
-        for _ in range(200):
-            weights = draw.dirichlet(np.ones(n)) * draw.integers(1, 32)
-            whole = whole_numbers(weights)
-            assert whole.sum() == round(weights.sum()) and (np.abs(whole - weights) < 1).all()
+def least_error_by_corners(target: np.ndarray, days: np.ndarray, total: float, sets: np.ndarray) -> np.ndarray:
+    """Least error of every set of three days, from all weights at which two cells or bounds hold exactly."""
+    best = np.full(len(sets), np.inf)
+    own = days[sets]  # set, day, cell
+    held = [*((own[:, :, c], target[c]) for c in range(len(target))), *((np.broadcast_to(np.eye(3)[i], (len(sets), 3)), 0.0) for i in range(3))]
+    for (a, x), (b, y) in itertools.combinations(held, 2):
+        rows = np.stack([np.ones((len(sets), 3)), a, b], 1)
+        fine = np.abs(np.linalg.det(rows)) > 1e-9
+        weights = np.full((len(sets), 3), np.nan)
+        weights[fine] = np.linalg.solve(rows[fine], np.array([total, x, y])[:, None])[..., 0]
+        error = np.abs(target - np.einsum("sd,sdc->sc", weights, own)).sum(1)
+        best = np.fmin(best, np.where((weights >= -1e-9).all(1), error, np.inf))
+    return best
+
+
+@pytest.mark.parametrize("rounded", [False, True])
+def test_three_days_of_a_whole_month_are_the_best_set(rounded):
+    draw = np.random.default_rng(13)
+    curves = np.sort(draw.random((31, 12)), axis=1)[:, ::-1]
+    curves = np.round(curves * 4) / 4 if rounded else curves  # many cells then fit at once
+    target = curves.sum(0)
+    chosen, weights, error = best_days(target, curves, 31.0, 3)
+    every = least_error_by_corners(target, curves, 31.0, np.array(list(itertools.combinations(range(31), 3))))
+    assert error == pytest.approx(every.min(), abs=1e-7)
+    assert np.abs(target - weights @ curves[chosen]).sum() == pytest.approx(error) and weights.sum() == pytest.approx(31)
+
+
+def test_no_move_of_four_and_more_weights_is_better():
+    draw = np.random.default_rng(6)
+    for case in range(200):
+        n = 4 + case % 3
+        days, total = np.round(np.sort(draw.random((n, 30)), axis=1) * 24) / 24, float(draw.integers(5, 32))
+        target = total * np.round(draw.dirichlet(np.ones(n)) @ days * 24) / 24 + draw.normal(0, 0.2, 30)
+        weights, price = least_absolute(target, days, total)
+        error = np.abs(target - weights @ days).sum()
+        assert weights.sum() == pytest.approx(total) and (np.abs(price) <= 1 + 1e-6).all()
+        # The prices prove it: no weights at all can have a smaller error than this.
+        assert price @ target - total * (days @ price).max() == pytest.approx(error, abs=1e-5)
+
+
+@pytest.mark.parametrize("n_days", [1, 2, 3, 4])
+def test_whole_weights_equal_trying_all_splits(n_days):
+    draw = np.random.default_rng(n_days)
+    for _ in range(12):
+        total = int(draw.integers(0, 13))
+        days = np.round(np.sort(draw.random((n_days, 20)), axis=1) * 24) / 24
+        target = total * draw.dirichlet(np.ones(n_days)) @ days + draw.normal(0, 0.3, 20)
+        whole, error = whole_weights(target, days, least_absolute(target, days, total)[0] if total else np.zeros(n_days))
+        splits = [x for x in itertools.product(range(total + 1), repeat=n_days) if sum(x) == total]
+        assert whole.sum() == total and error == pytest.approx(min(np.abs(target - np.array(x) @ days).sum() for x in splits))
+
+
+def test_set_and_whole_weights_are_best_together():
+    draw = np.random.default_rng(17)
+    for _ in range(5):
+        days = np.round(np.sort(draw.random((9, 15)), axis=1) * 24) / 24
+        target = days.sum(0)
+        chosen, weights, error = best_days(target, days, 9.0, 2, whole=True)
+        least = min(np.abs(target - w * days[i] - (9 - w) * days[j]).sum() for i, j in itertools.combinations(range(9), 2) for w in range(10))
+        assert error == pytest.approx(least) and np.abs(target - weights @ days[chosen]).sum() == pytest.approx(error)
+
+
+def test_days_without_values_are_no_candidates(spark):
+    feat = tiny_features(spark, n_days=6).withColumn("value", F.when(F.col("day") == 2, F.lit(0.0)).otherwise(F.col("value")))
+    none = spark.createDataFrame([], "dataset string, season int, day int, weight int")
+    inp = SelectionInputs(feat, none, feat, n_bins=6)
+    row, = three_day_choice(inp).collect()
+    days = [row.day_1, row.day_2, row.day_3]
+    assert sorted(set(days) - {2}) == days and row.weight_1 + row.weight_2 + row.weight_3 == pytest.approx(5)
+    l, vec, d_s, _ = shares(inp)
+    mix = (row.weight_1 * vec[days[0]] + row.weight_2 * vec[days[1]] + row.weight_3 * vec[days[2]]) / d_s
+    assert float(np.abs(l - mix).sum()) == pytest.approx(row.error)
+    assert three_day_choice(SelectionInputs(feat.filter("day < 4"), none, feat.filter("day < 4"), n_bins=6)).count() == 0
 
 
 def test_thresholds_of_a_near_constant_series_are_counted_exactly(spark):

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tsreduce.plans import clustering, features, hydro, irregularities, load, maps, payloads, profile, reservoir, seasons, selection, upsert
+from tsreduce.plans import clustering, features, hydro, irregularities, load, maps, methods, payloads, profile, reservoir, seasons, selection, upsert
 from tsreduce.streaming import hourly as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "best_single_day": selection.best_single_day,
     "selection_error": selection.selection_error,
     "select_two_days": selection.select_two_days,
+    "select_three_days": selection.select_three_days,
     "select_days_optimal": selection.select_days_optimal,
     "finalise_days": selection.finalise_days,
     "phours_export": selection.phours_export,
@@ -68,6 +69,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "series_distance_matrix": clustering.series_distance_matrix,
     "series_clustering_selection": clustering.series_clustering_selection,
     "day_selection_clustered": clustering.day_selection_clustered,
+    "selection_invariants": methods.selection_invariants,
+    "compare_selection_methods": methods.compare_selection_methods,
     # hydro scenarios
     "ingest_plant_monthly": hydro.ingest_plant_monthly,
     "dry_season_average": hydro.dry_season_average,

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tsreduce.operators.day_sets import choose_days
+from tsreduce.operators.day_sets import best_days, by_season, choose_days
 from tsreduce.operators.duration import day_counts, day_share_of, duration_bins_of, duration_share_of
 from tsreduce.operators.joins import lookup_join
 from tsreduce.operators.materialize import materialize
-from tsreduce.operators.selection import best_weight
 from tsreduce.plans.features import (
     DAY,
     FEATURES_CTE,
@@ -42,6 +43,7 @@ class SelectionInputs:
                  n_bins: int = 30):
         self.n_bins = n_bins
         self.features = feat
+        self.rest = rest
         self.special = special
         reduced = rest if reduced is None else reduced
         base = reduced.select("dataset", "feature", "season", "day", "hour", "value")
@@ -149,69 +151,50 @@ def selection_error(spark: SparkSession, tables_dir: str, n_bins: int = 30) -> D
 # two and more days
 
 
-def dense_shares(inp: SelectionInputs) -> DataFrame:
-    """a for every candidate day and every (feature, b) of its season; a missing share is 0.
+def _as_one_row(n_days: int):
+    """Solver of a season that gives one row: ``day_i`` and ``weight_i`` in the order of days, and ``error``."""
+    names = [f"{name}_{i + 1}" for name in ("day", "weight") for i in range(n_days)] + ["error"]
 
-    The candidate days of a season are calendar days (at most 31), so the expansion is bounded
-    by the calendar, not by the data volume.
-    """
-    l = inp.l().filter(F.col("l").isNotNull())
-    days = inp.a().select("dataset", "season", "day").distinct()
-    grid = days.join(l, SEASON)
-    return (grid.join(inp.a(), ["dataset", "feature", "season", "day", "b"], "left")
-            .select("dataset", "feature", "season", "day", "b", "l", F.coalesce("a", F.lit(0.0)).alias("a")))
+    def solve(numbers: np.ndarray, target: np.ndarray, days: np.ndarray, total: float) -> pd.DataFrame:
+        if len(days) < n_days:
+            return pd.DataFrame()
+        chosen, weights, error = best_days(target, days, total, n_days)
+        return pd.DataFrame([[*numbers[chosen], *weights, error / total]], columns=names)
 
+    return solve, ", ".join(f"{name} {'int' if name.startswith('day') else 'double'}" for name in names)
 
-def day_totals(dense: DataFrame) -> DataFrame:
-    """Per candidate day: D and T = sum over the season's cells of |l - a| (its error alone)."""
-    return (dense.groupBy("dataset", "season", "day")
-            .agg(F.first("D").alias("D"), F.sum(F.abs(F.col("l") - F.col("a"))).alias("T")))
 
+def two_day_choice(inp: SelectionInputs) -> DataFrame:
+    return by_season(inp.counts, inp.d_s, *_as_one_row(2))
 
-def pair_errors(dense: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every pair of candidate days d1 < d2 of a season with its best weight ``w`` of d1 and error."""
-    k = ["dataset", "feature", "season", "b"]
-    p = (dense.select(*k, F.col("day").alias("day_1"), "l", "D", F.col("a").alias("a1"))
-         .join(dense.select(*k, F.col("day").alias("day_2"), F.col("a").alias("a2")), k)
-         .filter((F.col("day_1") < F.col("day_2")) & (F.col("a1") != F.col("a2"))))
-    pairs = (totals.select("dataset", "season", F.col("day").alias("day_1"), "D", "T")
-             .join(totals.select("dataset", "season", F.col("day").alias("day_2")), SEASON)
-             .filter(F.col("day_1") < F.col("day_2")))
-    return best_weight(p, pairs, ["dataset", "season", "day_1", "day_2"])
 
+def select_two_days(spark: SparkSession, tables_dir: str, n_bins: int = 30) -> DataFrame:
+    """Per dataset and season, the pair of days and weights that best reproduce the curves."""
+    return two_day_choice(SelectionInputs.classic(spark, tables_dir, n_bins)).select(
+        "dataset", "season", "day_1", "day_2", *(F.bround(f"weight_{i}", 0).cast("int").alias(f"weight_{i}") for i in (1, 2)), "error")
 
-def candidate_shares(inp: SelectionInputs) -> tuple[DataFrame, DataFrame]:
-    """Dense shares with the season length D, and each candidate day's own totals."""
-    dense = materialize(dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D"))
-    return dense, materialize(day_totals(dense))
 
+def three_day_choice(inp: SelectionInputs) -> DataFrame:
+    real = inp.rest.filter("value IS NOT NULL AND value <> 0").select(*DAY).distinct().withColumn("real", F.lit(True))
+    counts = inp.counts.join(real, DAY, "left")
+    return by_season(counts, inp.d_s, *_as_one_row(3), F.coalesce("real", F.lit(False)))
 
-def two_day_choice(inp: SelectionInputs) -> DataFrame:
-    dense, totals = candidate_shares(inp)
-    best = pair_errors(dense, totals)
-    return (best.groupBy(*SEASON)
-            .agg(F.min_by(F.struct("day_1", "day_2", "w", "D"),
-                          F.struct("err", "day_1", "day_2")).alias("s"), F.min("err").alias("error"))
-            .select("dataset", "season", F.col("s.day_1").alias("day_1"), F.col("s.day_2").alias("day_2"),
-                    F.bround(F.col("s.w"), 0).cast("int").alias("weight_1"),
-                    F.bround(F.col("s.D") - F.col("s.w"), 0).cast("int").alias("weight_2"),
-                    "error", F.col("s.w").alias("w_1"), (F.col("s.D") - F.col("s.w")).alias("w_2")))
 
+def select_three_days(spark: SparkSession, tables_dir: str, n_bins: int = 30) -> DataFrame:
+    """Per dataset and season, the three days and unrounded weights with the least error of all sets of three.
 
-def select_two_days(spark: SparkSession, tables_dir: str, n_bins: int = 30) -> DataFrame:
-    """Per dataset and season, the pair of days and weights that best reproduce the curves."""
-    return two_day_choice(SelectionInputs.classic(spark, tables_dir, n_bins)).select(
-        "dataset", "season", "day_1", "day_2", "weight_1", "weight_2", "error")
+    Days without any base value other than 0 can't be chosen. Seasons with fewer than three other days are left out.
+    """
+    return three_day_choice(SelectionInputs.classic(spark, tables_dir, n_bins))
 
 
 def optimal_days_of(inp: SelectionInputs, n_days: int = 3) -> DataFrame:
-    """Up to N days per season with real weights summing to d_s, and whole ones with the same sum.
+    """Up to N days per season with real weights summing to d_s, and the best whole ones with the same sum.
 
-    One and two days are exact. Beyond that no exchange of a single day and no other split of the
-    weights lowers the returned error.
+    No other set of up to four days has a smaller error. Beyond that no exchange of a single day and no other
+    split of the weights does.
     """
-    dense = dense_shares(inp).join(inp.d_s, SEASON).withColumnRenamed("d_s", "D")
-    return choose_days(dense, n_days).withColumn("n_days", F.count(F.lit(1)).over(Window.partitionBy(*SEASON)))
+    return choose_days(inp.counts, inp.d_s, n_days).withColumn("n_days", F.count(F.lit(1)).over(Window.partitionBy(*SEASON)))
 
 
 def select_days_optimal(spark: SparkSession, tables_dir: str, n_days: int = 3, n_bins: int = 30) -> DataFrame:
@@ -220,6 +203,17 @@ def select_days_optimal(spark: SparkSession, tables_dir: str, n_days: int = 3, n
         "dataset", "season", "day", "weight", "weight_int", "error", "n_days")
 
 
+def whole_days_of(inp: SelectionInputs, n_days: int) -> DataFrame:
+    """Up to N days per season with the set and the whole weights that are best together, as a planning model needs them."""
+
+    def solve(numbers: np.ndarray, target: np.ndarray, days: np.ndarray, total: float) -> pd.DataFrame:
+        chosen, weights, error = best_days(target, days, total, n_days, whole=True)
+        found = pd.DataFrame({"day": numbers[chosen], "weight": np.rint(weights).astype(int), "error": error / total})
+        return found[found["weight"] > 0]
+
+    return by_season(inp.counts, inp.d_s, solve, "day int, weight int, error double")
+
+
 # ---------------------------------------------------------------------------------------------
 # final day types and planning-model files
 
@@ -360,26 +354,41 @@ def reduce_selection_series(spark: SparkSession, tables_dir: str, n_series: int
     return result
 
 
-def day_selection_classic(spark: SparkSession, tables_dir: str, n_days: int = 2, n_bins: int = 30,
-                          n_series: int = 30, out_dir: str | None = None) -> DataFrame:
-    """Whole job: features, special days, interactions, series reduction, optimal days, day types and files.
+def classic_selection_of(inp: SelectionInputs, n_days: int = 2, n_series: int = 30) -> tuple[DataFrame, DataFrame]:
+    """Final day types of special and optimal days, and the ``selection_error`` of each season.
 
     Days are chosen on at most ``n_series`` series of each dataset, each standing for similar ones.
-    Returns the final day types with the duration-curve error of the selection.
     """
-    inp = SelectionInputs.classic(spark, tables_dir, n_bins)
     inp.keep_series(materialize(reduced_series_of(inp, n_series).filter("kept").select("dataset", "feature")))
-    chosen = materialize(optimal_days_of(inp, n_days))
-    days = materialize(finalise_of(inp.special, chosen.select("dataset", "season", "day", F.col("weight_int").alias("weight"))))
-    path = out_dir or new_output_dir(spark, "day_selection_classic")
+    return day_types_of(inp, n_days)
+
+
+def day_types_of(inp: SelectionInputs, n_days: int) -> tuple[DataFrame, DataFrame]:
+    chosen = materialize(whole_days_of(inp, n_days))
+    days = materialize(finalise_of(inp.special, chosen.select("dataset", "season", "day", "weight")))
+    return days, chosen.groupBy(*SEASON).agg(F.first("error").alias("selection_error"))
+
+
+def write_model_files(spark: SparkSession, feat: DataFrame, days: DataFrame, path: str) -> None:
+    """Hour weights, solar and wind profiles and demand profiles of the final day types."""
     _export(spark, phours_of(days), "phours", ["dataset", "season_label", "daytype_label"], "hours",
             os.path.join(path, "phours"))
-    _export(spark, vre_profiles_of(inp.features, days), "vre", ["dataset", "zone", "fuel", "season_label",
+    _export(spark, vre_profiles_of(feat, days), "vre", ["dataset", "zone", "fuel", "season_label",
             "daytype_label"], "profile", os.path.join(path, "vre_profile"))
-    _export(spark, demand_profiles_of(inp.features, days), "demand", ["dataset", "zone", "season_label",
+    _export(spark, demand_profiles_of(feat, days), "demand", ["dataset", "zone", "season_label",
             "daytype_label"], "profile", os.path.join(path, "demand_profile"))
-    err = chosen.groupBy(*SEASON).agg(F.first("error").alias("selection_error"))
-    return days.join(err, SEASON, "left")
+
+
+def day_selection_classic(spark: SparkSession, tables_dir: str, n_days: int = 2, n_bins: int = 30,
+                          n_series: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Whole job: features, special days, interactions, series reduction, optimal days, day types and files.
+
+    Returns the final day types with the duration-curve error of the selection.
+    """
+    inp = SelectionInputs.classic(spark, tables_dir, n_bins)
+    days, error = classic_selection_of(inp, n_days, n_series)
+    write_model_files(spark, inp.features, days, out_dir or new_output_dir(spark, "day_selection_classic"))
+    return days.join(error, SEASON, "left")
 
 
 # ---------------------------------------------------------------------------------------------
