@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "hourly_series", "locations", "api_payloads", "plants", "plant_monthly", "reservoirs",
+    "hourly_series", "hourly_late", "locations", "api_payloads", "plants", "plant_monthly", "reservoirs",
     "inflow_hourly", "climate_cases", "other_availability", "stations", "season_map",
 ]
 

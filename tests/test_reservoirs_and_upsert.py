@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from conftest import tables
+from pyspark.sql import functions as F
 
 from tsreduce.operators.release import flattest_release, roughness
 from tsreduce.plans.profile import ingest_hourly_series
 from tsreduce.plans.reservoir import reservoir_smoothing
-from tsreduce.plans.upsert import apply_batches, current_table
+from tsreduce.plans.upsert import apply_batches, changes_by, compact, current_table
 from tsreduce.session import new_output_dir
 from tsreduce.sources.tables import table
 
@@ -65,3 +66,24 @@ def test_upsert_resumes_and_is_idempotent(spark):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_late_files_change_nothing_twice_and_survive_compaction(spark, monkeypatch):
+    folder = tables("sf0.001")
+    locations, root = table(spark, folder, "locations"), new_output_dir(spark, "late_test")
+    for _ in range(2):
+        apply_batches(table(spark, folder, "hourly_series"), root, batches_per_commit=40, compact_after=2)
+        apply_batches(table(spark, folder, "hourly_late"), root, batches_per_commit=40, origin="hourly_late", compact_after=100)
+    before = changes_by(spark, root, locations, "hourly_late")
+    counts = {row.change: row["count"] for row in before.groupBy("change").count().collect()}
+    assert set(counts) == {"added", "changed", "same"}
+    first = before.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first()
+    # A compaction that stopped before its log was written leaves no trace.
+    monkeypatch.setattr("tsreduce.plans.upsert._write_once", lambda rows, root, kind, name: rows.write.parquet(f"{root}/{kind}/{name}") if kind == "compacted" else None)
+    compact(spark, root)
+    monkeypatch.undo()
+    assert changes_by(spark, root, locations, "hourly_late").agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first() == first
+    compact(spark, root)
+    after = changes_by(spark, root, locations, "hourly_late")
+    assert after.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first() == first
+    assert not any("deltas" in file for file in after.inputFiles())

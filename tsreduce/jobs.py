@@ -104,6 +104,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "map_points_feed": maps.map_points_feed,
     "ingest_api_payloads": payloads.ingest_api_payloads,
     "incremental_hourly_upsert": upsert.incremental_hourly_upsert,
+    "upsert_late_files": upsert.upsert_late_files,
     "stream_hourly_upsert": streaming.stream_hourly_upsert,
     "stream_daily_totals": streaming.stream_daily_totals,
     "stream_payload_ingest": streaming.stream_payload_ingest,
