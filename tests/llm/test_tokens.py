@@ -12,7 +12,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tsreduce.llm.bit_packing import BLOCK, IdFile, pack, read_documents, unpack, write_ids, write_token_ids
+from tsreduce.llm import byte_level
+from tsreduce.llm.bit_packing import BLOCK, IdFile, IdWriter, pack, read_documents, unpack, write_token_ids
+from tsreduce.llm.byte_level import tokenizer_file
 from tsreduce.llm.token_counts import count_spliced, count_tokens
 from tsreduce.session import new_output_dir
 
@@ -27,7 +29,10 @@ def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 3 * BLOCK + 77, dtype=np.uint64).astype(np.uint32)
     assert (unpack(pack(ids, bits), len(ids), bits) == ids).all()
     file = io.BytesIO()
-    write_ids(file, np.array([4, 9]), np.array([0, 5, len(ids)]), ids, bits)
+    writer = IdWriter(bits)
+    writer.add(4, ids[:5])
+    writer.add(9, ids[5:])
+    writer.write(file)
     file.seek(0)
     stored = IdFile(file)
     assert stored.doc_ids.tolist() == [4, 9]
@@ -48,6 +53,15 @@ def test_files_hold_the_ids_of_whole_texts_in_order(spark):
     assert read_documents(write_token_ids(docs.limit(0), folder, BYTES, 2), folder).count() == 0
 
 
+def test_long_texts_and_forgotten_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(byte_level, "_LONG", 50)
+    monkeypatch.setattr(byte_level, "REMEMBERED", 20)
+    tokenizer, memory = Tokenizer.from_file(BYTES), tokenizer_file(BYTES)
+    texts = [text or "" for text in TEXTS] + [" ".join(f"word{i % 37}" for i in range(900)), " a" * 90 + "  b \n " * 30]
+    for text, ids in zip(texts * 2, memory.encode(texts) + memory.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_spliced_counts_equal_those_of_whole_texts(spark):
     model, draw = SentencePieceProcessor(model_file=PIECES), random.Random(8)
     texts = [text or "" for text in TEXTS[:-1]] + ["ab" * 3000, "a b" * 5 + "x" * 4000 + " q w é" * 900, " " * 3000 + "a b c " * 800,

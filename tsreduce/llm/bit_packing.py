@@ -19,14 +19,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tsreduce.llm.byte_level import tokenizer_file
+from tsreduce.llm.byte_level import kept_in_worker, tokenizer_file
 from tsreduce.llm.texts import id_and_text, pieces
 from tsreduce.session import new_output_dir
 from tsreduce.sources.tables import table
 
 MARK = b"IDBITS01"
 BLOCK = 1 << 14
-# Ids gathered before a file is written; bounds a task's memory and a file's size.
+# Ids of a file, which are packed while they are gathered.
 FILE_IDS = 1 << 23
 
 
@@ -62,15 +62,44 @@ def unpack(packed: bytes, n: int, bits: int) -> np.ndarray:
     return lanes.reshape(-1)[:n]
 
 
-def write_ids(file, doc_ids: np.ndarray, starts: np.ndarray, ids: np.ndarray, bits: int) -> None:
-    """Write one file to a binary stream; ``starts`` has one place more than there are documents."""
-    blocks = [pack(ids[at:at + BLOCK], bits) for at in range(0, len(ids), BLOCK)]
-    head = np.array([bits, BLOCK, len(ids), len(doc_ids), len(blocks)], "<u8").tobytes()
-    tables = doc_ids.astype("<i8").tobytes() + starts.astype("<u8").tobytes()
-    first = len(MARK) + len(head) + len(tables) + 8 * (len(blocks) + 1)
-    offsets = first + np.cumsum([0, *map(len, blocks)])
-    for part in (MARK, head, tables, offsets.astype("<u8").tobytes(), *blocks):
-        file.write(part)
+class IdWriter:
+    """Gathers one file; ids are packed as soon as they fill a block."""
+
+    def __init__(self, bits: int):
+        self._bits, self.doc_ids, self._starts = bits, [], [0]
+        self._blocks: list[bytes] = []
+        self._open = np.zeros(0, np.uint32)  # ids that don't fill a block yet
+        self._waiting: list[np.ndarray] = []
+        self._n_waiting = 0
+
+    @property
+    def n_ids(self) -> int:
+        return self._starts[-1]
+
+    def add(self, doc_id: int, ids: np.ndarray) -> None:
+        self.doc_ids.append(doc_id)
+        self._starts.append(self.n_ids + len(ids))
+        self._waiting.append(ids)
+        self._n_waiting += len(ids)
+        if self._n_waiting >= 8 * BLOCK:
+            self._pack()
+
+    def _pack(self) -> None:
+        ids = np.concatenate([self._open, *self._waiting])
+        full = len(ids) // BLOCK * BLOCK
+        self._blocks += [pack(ids[at:at + BLOCK], self._bits) for at in range(0, full, BLOCK)]
+        self._open, self._waiting, self._n_waiting = ids[full:].copy(), [], 0
+
+    def write(self, file) -> None:
+        """Write all to a binary stream."""
+        self._pack()
+        blocks = self._blocks + ([pack(self._open, self._bits)] if len(self._open) else [])
+        head = np.array([self._bits, BLOCK, self.n_ids, len(self.doc_ids), len(blocks)], "<u8").tobytes()
+        tables = np.array(self.doc_ids, "<i8").tobytes() + np.array(self._starts, "<u8").tobytes()
+        first = len(MARK) + len(head) + len(tables) + 8 * (len(blocks) + 1)
+        offsets = first + np.cumsum([0, *map(len, blocks)])
+        for part in (MARK, head, tables, offsets.astype("<u8").tobytes(), *blocks):
+            file.write(part)
 
 
 class IdFile:
@@ -103,27 +132,25 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int | None) -> Iterator[pa.RecordBatch]:
-    encoder, (store, path) = tokenizer_file(tokenizer), _store(folder)
+    encoder, (store, path) = kept_in_worker(tokenizer, lambda: tokenizer_file(tokenizer)), _store(folder)
     bits = bits_for(max(encoder.vocabulary_size, (end_id or 0) + 1))
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
-    docs, parts, held = [], [], 0
+    held = IdWriter(bits)
 
     def close() -> pa.RecordBatch:
         name = f"{path}/{uuid.uuid4().hex}.ids"  # a repeated task writes new files; only listed ones count
         with store.open_output_stream(name) as file:
-            write_ids(file, np.array(docs), np.cumsum([0, *map(len, parts)]), np.concatenate(parts), bits)
-        return pa.RecordBatch.from_pydict({"file": [os.path.basename(name)], "first_doc": [docs[0]], "n_ids": [held]})
+            held.write(file)
+        return pa.RecordBatch.from_pydict({"file": [os.path.basename(name)], "first_doc": [held.doc_ids[0]], "n_ids": [held.n_ids]})
 
     store.create_dir(path, recursive=True)
-    for batch in pieces(batches):
+    for batch in pieces(batches, limit=1 << 20):
         for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
-            docs.append(doc)
-            parts.append(np.frombuffer(ids + end, "<u4"))
-            held += len(parts[-1])
-            if held >= FILE_IDS:
+            held.add(doc, np.frombuffer(ids + end, "<u4"))
+            if held.n_ids >= FILE_IDS:
                 yield close()
-                docs, parts, held = [], [], 0
-    if docs:
+                held = IdWriter(bits)
+    if held.doc_ids:
         yield close()
 
 
@@ -155,8 +182,12 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
             for name, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist(), strict=True):
                 with store.open_input_file(f"{path}/{name}") as file:
                     ids = IdFile(file)
-                    every = ids.read(0, ids.n_ids).astype("<u4")
-                    sums = [zlib.crc32(every[a:b]) for a, b in zip(ids.starts[:-1], ids.starts[1:], strict=True)]
+                    sums = []
+                    for a, b in zip(ids.starts[:-1].tolist(), ids.starts[1:].tolist(), strict=True):
+                        if not sums or b > read_to:
+                            read_from, read_to = a, max(b, min(a + 64 * BLOCK, ids.n_ids))
+                            some = ids.read(read_from, read_to).astype("<u4")
+                        sums.append(zlib.crc32(some[a - read_from:b - read_from]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids.doc_ids), pa.array(ids.starts[:-1] + start), pa.array(np.diff(ids.starts)),
                          pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])

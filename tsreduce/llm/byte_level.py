@@ -9,15 +9,19 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable
+import sys
+import types
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-# Distinct words that a task remembers before it starts anew; this bounds its memory.
-REMEMBERED = 1_000_000
+# Distinct words that are remembered, half of them for their recent use; some 200 bytes each.
+REMEMBERED = 300_000
+# Characters of a text that are encoded at once.
+_LONG = 1 << 20
 # Distinct words that are encoded as one text.
 _TOGETHER = 500
 # The split pattern of the vocabularies that are stored as ranks.
@@ -36,6 +40,7 @@ class WordMemory:
         self._opens = np.zeros(self.vocabulary_size, bool)  # tokens that begin with a space, which is written as \u0120
         self._opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self._known: dict[str, bytes] = {}  # ids of a word after a space
+        self._older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         groups = [words[at:at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
@@ -46,14 +51,20 @@ class WordMemory:
             self._known.update(zip(group, [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED:
-            self._known = {}
+        found = self._encode([text if len(text) <= _LONG else "" for text in texts])
+        return [ids if len(text) <= _LONG else b"".join(self._encode([part])[0] for part in _parts(text))
+                for text, ids in zip(texts, found, strict=True)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if 2 * len(self._known) > REMEMBERED:  # words that aren't used again until the next time are forgotten
+            self._known, self._older = {}, self._known
         split = [text.split(" ") for text in texts]
         words = list(chain.from_iterable(split))
         ids = list(map(self._known.get, words))
         unknown = [i for i, found in enumerate(ids) if found is None]
+        self._known.update({words[i]: self._older[words[i]] for i in unknown if words[i] in self._older})
         # A word next to other white space is no piece of its own: its text is encoded as a whole.
-        self._learn([word for word in {words[i] for i in unknown} if word and not (word[0].isspace() or word[-1].isspace())])
+        self._learn([word for word in {words[i] for i in unknown} if word and word not in self._known and not (word[0].isspace() or word[-1].isspace())])
         for i in unknown:
             ids[i] = self._known.get(words[i])
         parts, at = [], 0
@@ -66,6 +77,26 @@ class WordMemory:
                 for head, found, all_of_it in zip(heads, parts, whole, strict=True)]
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A long text cut before single spaces, at which a new piece always starts."""
+    start = 0
+    while start < len(text):
+        end = start + _LONG
+        while 0 <= (end := text.find(" ", end)) < len(text) - 1 and (text[end - 1].isspace() or text[end + 1].isspace()):
+            end += 1
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
+
+
+def kept_in_worker(name: str, make: Callable[[], WordMemory]) -> WordMemory:
+    """What ``make`` returns, made once for all tasks of a Python worker process."""
+    kept = sys.modules.setdefault("_kept_between_tasks", types.ModuleType("_kept_between_tasks")).__dict__
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 def tokenizer_file(path: str) -> WordMemory:
     """Encoder for a ``.json`` file of the tokenizers library; special strings are handled as its default."""
     tokenizer = Tokenizer.from_file(path)
