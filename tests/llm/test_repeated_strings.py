@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tsreduce.llm import repeated_strings
 from tsreduce.llm.repeated_strings import LENGTH, remove_repeated_strings
 
 
@@ -23,8 +24,9 @@ def by_dictionary(docs: list[tuple[int, str | None]]) -> dict[int, tuple[int, in
     return result
 
 
-@pytest.mark.parametrize("largest", [200_000, 2])
-def test_removed_bytes_equal_those_of_a_dictionary(spark, largest):
+@pytest.mark.parametrize(("largest", "slice_bytes"), [(10_000, 1 << 20), (2, 1 << 20), (10_000, 150)])
+def test_removed_bytes_equal_those_of_a_dictionary(spark, monkeypatch, largest, slice_bytes):
+    monkeypatch.setattr(repeated_strings, "SLICE", slice_bytes)
     draw = random.Random(12)
 
     def prose(n: int) -> str:

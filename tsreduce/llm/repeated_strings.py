@@ -29,18 +29,33 @@ from tsreduce.sources.tables import table
 
 LENGTH, PIECE = 100, 25
 _SPREAD = LENGTH - PIECE + 1  # pieces of a window
+# Bytes of text whose places are compared at once, also inside a long document.
+SLICE = 1 << 20
 # A stretch is one number: its first window's start, and how many windows follow it.
 _AFTER = 1 << 7
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Ids, bytes and bounds of some texts; long ones come in slices that share all but one byte of a
+    window, with the number of bytes before each."""
+    for batch in pieces(batches, limit=SLICE):
+        data, bounds = buffer_of(batch.column("text"))
+        ids = batch.column("doc_id").to_numpy()
+        if len(data) <= 2 * SLICE:
+            yield ids, data, bounds, 0
+            continue
+        for at in range(0, len(data) - LENGTH + 1, SLICE):  # one text
+            part = data[at:at + SLICE + LENGTH - 1]
+            yield ids, part, np.array([0, len(part)]), at
+
+
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each sampled piece: its hash, that of its stretch of text, and the stretch.
 
     ``sure`` marks stretches that already repeat an earlier one of the same batch, as in periodic
     texts. They need no comparison, so a piece that fills whole documents does not fill one task.
     """
-    for batch in pieces(batches):
-        data, bounds = buffer_of(batch.column("text"))
+    for ids, data, bounds, before in _slices(batches):
         if len(data) < LENGTH:
             continue
         hashes, at = SpanHashes(data), np.arange(len(data) - PIECE + 1)
@@ -61,8 +76,8 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = np.diff(np.append(first, len(start)))
         begin, owner = start[first], document[first]
         stretch = hashes.of(begin, begin + windows - 1 + LENGTH)
-        rows = np.stack([piece[chosen[first]].view(np.int64), stretch.view(np.int64), batch.column("doc_id").to_numpy()[owner],
-                         (begin - bounds[owner]) * _AFTER + windows - 1])
+        rows = np.stack([piece[chosen[first]].view(np.int64), stretch.view(np.int64), ids[owner],
+                         (begin - bounds[owner] + before) * _AFTER + windows - 1])
         rows = rows[:, np.lexsort(rows[::-1])]
         same = np.concatenate([[False], (rows[:2, 1:] == rows[:2, :-1]).all(0)])
         head = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
@@ -133,7 +148,7 @@ def tied_windows(hashes: SpanHashes, start: np.ndarray, end: np.ndarray) -> tupl
         key, size = own * np.int64(len(count)) + after, 2 * size
 
 
-def _compare(batches: Iterator[pa.RecordBatch], together: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], together: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Windows of open stretches, sorted by piece, that have an equal and earlier one."""
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
@@ -177,7 +192,7 @@ def spans_of(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of the stretches with the hash of its bytes."""
-    for batch in pieces(batches, "bytes"):
+    for batch in pieces(batches, "bytes", SLICE):
         data, bounds = buffer_of(batch.column("bytes"))
         row = np.repeat(np.arange(batch.num_rows), np.diff(bounds) - LENGTH + 1)
         place = bounds[row] + np.arange(len(row)) - np.searchsorted(row, row)
@@ -186,7 +201,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(start)], names=["rank", "doc_id", "start"])
 
 
-def repeated_spans(docs: DataFrame, largest: int = 200_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, largest: int = 10_000) -> DataFrame:
     """``doc_id`` and ``span`` of windows that stood earlier in ``docs`` (``doc_id``, ``text``).
 
     Open stretches with one piece are compared in one task, unless there are over ``largest``; the
@@ -213,15 +228,15 @@ def repeated_spans(docs: DataFrame, largest: int = 200_000) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         made = []
         for doc, text, spans in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "text", "spans")), strict=True):
             data = text.encode()
-            removed = np.zeros(len(data) + 1, np.int64)
+            removed = np.zeros(len(data) + 1, np.int32)
             for span in spans or ():
                 removed[min(span // _AFTER, len(data))] += 1
                 removed[min(span // _AFTER + span % _AFTER + LENGTH, len(data))] -= 1
-            removed = np.cumsum(removed[:-1]) > 0
+            removed = np.cumsum(removed[:-1], dtype=np.int32) > 0
             left = np.frombuffer(data, np.uint8)[~removed].tobytes()
             made.append((doc, len(data), len(data) - len(left), len(runs(removed, np.array([0, len(data)]))[0]), left))
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in made], kind) for i, kind in enumerate([pa.int64()] * 4 + [pa.binary()])],
