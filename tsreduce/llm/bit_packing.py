@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsreduce.llm.byte_level import kept_in_worker, tokenizer_file
-from tsreduce.llm.texts import id_and_text, pieces
+from tsreduce.llm.texts import id_and_text, pieces, task_count
 from tsreduce.session import new_output_dir
 from tsreduce.sources.tables import table
 
@@ -192,7 +192,7 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
                         [pa.array(ids.doc_ids), pa.array(ids.starts[:-1] + start), pa.array(np.diff(ids.starts)),
                          pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.select("file", "start").repartition("file").mapInArrow(
+    return files.select("file", "start").repartition(task_count(files), "file").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

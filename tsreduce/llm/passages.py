@@ -26,15 +26,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsreduce.llm.texts import BATCH_BYTES, SPACES, SpanHashes, buffer_of, document_of, id_and_text, mix, pieces, totals, words
+from tsreduce.llm.texts import (
+    BATCH_BYTES,
+    SPACES,
+    SpanHashes,
+    buffer_of,
+    document_of,
+    id_and_text,
+    mix,
+    pieces,
+    spans_by_document,
+    task_count,
+    totals,
+    words,
+)
 from tsreduce.operators.materialize import materialize
 from tsreduce.session import new_output_dir
 from tsreduce.sources.tables import table
 
 WINDOW, PHRASE = 13, 5
 _PHRASES = WINDOW - PHRASE + 1  # phrases of a window, and so the most windows of a stretch
-# A place is one number: first word, a short checksum of the text, and the number of windows.
-_SUM_BITS, _COUNT_BITS = 16, 4
+# A span is one number: first word, a short checksum of the text, and a bit for each window that is meant.
+_SUM_BITS = 16
 # Largest bit table (as a power of two) that is sent to every task: 64 MB.
 MOST_BITS = 29
 # Words of stretches that share one automaton, and windows of very common phrases that do.
@@ -130,8 +143,8 @@ def _recurring_stretches(batches: Iterator[pa.RecordBatch], recurring: np.ndarra
             found = Stretches(starts, ends, data, bounds)
             here = in_table(recurring, found.phrase)
             first = found.start[here] - np.searchsorted(starts, bounds)[found.document[here]] + number
-            place = (first << _SUM_BITS | sums[found.document[here]]) << _COUNT_BITS | found.windows[here]
-            yield _batch(stretch=found.whole[here], doc_id=ids[found.document[here]], place=place)
+            span = (first << _SUM_BITS | sums[found.document[here]]) << _PHRASES
+            yield _batch(stretch=found.whole[here], doc_id=ids[found.document[here]], span=span)
 
 
 def _first_key(stretch: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -276,7 +289,7 @@ def _locate_common(wordings: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, largest: int = 20_000) -> DataFrame:
-    """``doc_id``, ``place`` and ``windows``: bits of the windows from a place on that an earlier document has.
+    """``doc_id`` and ``span`` of windows that an earlier document has.
 
     Phrases with over ``largest`` places, or over a ten-thousandth of all, are handled apart.
     """
@@ -289,7 +302,7 @@ def repeated_windows(docs: DataFrame, largest: int = 20_000) -> DataFrame:
     recurring = bit_table(phrases.select(F.col("phrase").alias("key")), n)
     shared = spark.sparkContext.broadcast(recurring)
     out = new_output_dir(spark, "passages")
-    docs.mapInArrow(lambda batches: _recurring_stretches(batches, shared.value), "stretch long, doc_id long, place long").write.parquet(f"{out}/stretches")
+    docs.mapInArrow(lambda batches: _recurring_stretches(batches, shared.value), "stretch long, doc_id long, span long").write.parquet(f"{out}/stretches")
     stretches = spark.read.parquet(f"{out}/stretches")
     kinds = materialize(stretches.groupBy("stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")))
     firsts = spark.sparkContext.broadcast(bit_table(kinds.mapInArrow(_keys, "key long"), kinds.count()))
@@ -304,14 +317,14 @@ def repeated_windows(docs: DataFrame, largest: int = 20_000) -> DataFrame:
         located = located if more is None else located.union(more)
     # Stretches with many places go to all tasks, so that none is held up by them; they are at most ten thousand too.
     frequent = F.broadcast(kinds.filter(F.col("n") > max(1000, places // 10_000)).select("stretch"))
-    located = materialize(located)
-    found = stretches.join(frequent, "stretch", "left_anti").join(located, "stretch").union(
+    located, tasks = materialize(located), task_count(docs)
+    found = stretches.join(frequent, "stretch", "left_anti").repartition(tasks, "stretch").join(located.repartition(tasks, "stretch"), "stretch").union(
         stretches.join(F.broadcast(located.join(frequent, "stretch", "left_semi")), "stretch"))
-    return found.filter("first < doc_id").select("doc_id", "place", "windows")
+    return found.filter("first < doc_id").select("doc_id", F.col("span").bitwiseOR(F.col("windows").cast("long")).alias("span"))
 
 
 def _sorted(wordings: DataFrame) -> DataFrame:
-    return wordings.repartition("phrase").sortWithinPartitions("phrase")
+    return wordings.repartition(task_count(wordings), "phrase").sortWithinPartitions("phrase")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,8 +337,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(len(starts) + 1, np.int64)
         if spans.null_count < len(spans):
             owner = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
-            place, windows = (x.to_numpy() for x in spans.flatten().flatten())
-            place = place >> _COUNT_BITS
+            span = spans.flatten().to_numpy()
+            place, windows = span >> _PHRASES, span & ((1 << _PHRASES) - 1)
             same = place & ((1 << _SUM_BITS) - 1) == checksums(data, bounds)[owner]  # not those of another text with this id
             first, windows = own[owner[same]] + (place[same] >> _SUM_BITS), windows[same]
             for at in range(_PHRASES):
@@ -357,7 +370,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     are never earlier than each other. Rows without an id are left out.
     """
     texts = id_and_text(docs, id_col, text_col).filter("doc_id IS NOT NULL")
-    spans = repeated_windows(texts, **options).groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("spans"))
+    spans = spans_by_document(repeated_windows(texts, **options))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept binary")
 

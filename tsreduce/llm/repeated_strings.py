@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsreduce.llm.texts import SpanHashes, buffer_of, document_of, id_and_text, pieces, runs
+from tsreduce.llm.texts import SpanHashes, buffer_of, document_of, id_and_text, pieces, runs, spans_by_document, task_count
 from tsreduce.operators.materialize import materialize
 from tsreduce.sources.tables import table
 
@@ -186,7 +186,7 @@ def spans_of(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
     # A long run is cut, as a stretch holds few windows.
     at = np.arange(len(doc)) - np.repeat(first, np.diff(np.append(first, len(doc))))
     first = np.flatnonzero(at % (_AFTER - 1) == 0)
-    last = np.append(first[1:], len(doc)) - 1
+    last = np.append(first, len(doc))[1:] - 1
     return pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(start[first] * _AFTER + start[last] - start[first])], names=["doc_id", "span"])
 
 
@@ -217,7 +217,7 @@ def repeated_spans(docs: DataFrame, largest: int = 10_000) -> DataFrame:
     large = materialize(opened.groupBy("piece").count().filter(F.col("count") > largest).select("piece"))
     spans = "doc_id long, span long"
     found = ties.filter("NOT open").select("doc_id", "span").union(
-        texts.join(large, "piece", "left_anti").repartition("piece").sortWithinPartitions("piece").mapInArrow(_compare, spans))
+        texts.join(large, "piece", "left_anti").repartition(task_count(docs), "piece").sortWithinPartitions("piece").mapInArrow(_compare, spans))
     if not large.isEmpty():
         windows = texts.join(large, "piece", "left_semi").select("piece", "doc_id", "start", "bytes").mapInArrow(
             _windows, "rank long, doc_id long, start long")
@@ -252,7 +252,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     and all have its result. Rows without an id are left out.
     """
     texts = id_and_text(docs, id_col, text_col).filter("doc_id IS NOT NULL")
-    spans = repeated_spans(texts, **options).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = spans_by_document(repeated_spans(texts, **options))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -30,6 +30,45 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
+def task_count(df: DataFrame) -> int:
+    """Partitions for a shuffle whose small rows take long or much memory: adaptive execution, which goes by
+    bytes, doesn't put them together."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spans_by_document(spans: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans``, the list of its ``span`` numbers, from one row for each.
+
+    Rows are sorted by Spark and only strung together here, so that no table of lists fills up.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # spans of the last document so far
+        for batch in batches:
+            doc, span = (column.to_numpy() for column in batch.columns)
+            if not len(doc):
+                continue
+            if held and held[0][0][0] != doc[0]:
+                yield strung(*map(np.concatenate, zip(*held, strict=True)))
+                held = []
+            last = int(np.searchsorted(doc, doc[-1]))
+            if last:
+                held.append((doc[:last], span[:last]))
+                yield strung(*map(np.concatenate, zip(*held, strict=True)))
+                held = []
+            held.append((doc[last:].copy(), span[last:].copy()))
+        if held:
+            yield strung(*map(np.concatenate, zip(*held, strict=True)))
+
+    def strung(doc: np.ndarray, span: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)), pa.int32()), pa.array(span))
+        return pa.RecordBatch.from_arrays([pa.array(doc[first]), lists], names=["doc_id", "spans"])
+
+    return (spans.select("doc_id", "span").repartition(task_count(spans), "doc_id").sortWithinPartitions("doc_id")
+            .mapInArrow(gather, "doc_id long, spans array<long>"))
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in batches of about ``limit`` bytes of text."""
     for batch in batches:
