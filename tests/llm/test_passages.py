@@ -71,6 +71,13 @@ def test_automaton_tells_the_first_document_of_each_window():
     assert automaton.firsts(known) == {7: 0b11100111, 2: 0b00011000}
 
 
+def test_common_stretches_are_located_once(spark):
+    line = "a line that very many documents share word for word at the end of theirs"
+    docs = spark.createDataFrame([(i, f"{i} {line} {line} {i}") for i in range(3000)], "doc_id long, text string")
+    spans = passages.repeated_windows(docs, largest=100)
+    assert 2999 <= spans.count() == spans.distinct().count()
+
+
 def test_empty_table_and_checksums_of_the_job(spark, tmp_path):
     docs = spark.createDataFrame([(1, " ".join("abcdefghijklmnop")), (2, "x " + "\n".join("abcdefghijklmnop") + " y")], "doc_id long, text string")
     assert remove_repeated_passages(docs.limit(0)).count() == 0

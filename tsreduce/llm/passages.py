@@ -313,7 +313,9 @@ def repeated_windows(docs: DataFrame, largest: int = 20_000) -> DataFrame:
     else:
         wordings, common = materialize(wordings), F.broadcast(common)
         located = _sorted(wordings.join(common, "phrase", "left_anti")).mapInArrow(_locate, LOCATED)
-        more = _locate_common(materialize(wordings.join(common, "phrase", "left_semi").join(kinds.select("stretch", "last"), "stretch")))
+        # Each stretch once: the bit table lets some of its other documents pass, and the first may repeat it.
+        once = wordings.join(common, "phrase", "left_semi").join(kinds.select("stretch", "doc_id", "last"), ["stretch", "doc_id"]).dropDuplicates(["stretch"])
+        more = _locate_common(materialize(once))
         located = located if more is None else located.union(more)
     # Stretches with many places go to all tasks, so that none is held up by them; they are at most ten thousand too.
     frequent = F.broadcast(kinds.filter(F.col("n") > max(1000, places // 10_000)).select("stretch"))
