@@ -149,11 +149,18 @@ def interaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interactions_of(without_special_days(feat, special_days_of(feat)))
 
 
-def standardise_of(feat: DataFrame) -> DataFrame:
-    """Each hour's values scaled across the features of the dataset (population z-score)."""
+def standardise_of(feat: DataFrame, scaling: str = "standard") -> DataFrame:
+    """Each hour's values scaled across the features of the dataset.
+
+    'standard' takes the population z-score; 'minmax' runs from 0 for the lowest value to 1 for the highest.
+    Where all values are equal, they become 0.
+    """
     w = Window.partitionBy(*HOUR)
-    mu = F.avg("value").over(w)
-    sigma = F.stddev_pop("value").over(w)
+    if scaling not in ("standard", "minmax"):
+        raise ValueError(f"unknown scaling {scaling!r}; use standard or minmax")
+    standard = scaling == "standard"
+    mu = (F.avg("value") if standard else F.min("value")).over(w)
+    sigma = F.stddev_pop("value").over(w) if standard else F.max("value").over(w) - F.min("value").over(w)
     scaled = (F.when(F.col("value").isNull(), F.lit(None).cast("double"))
               .when(F.col("sigma") == 0, F.lit(0.0))
               .otherwise((F.col("value") - F.col("mu")) / F.col("sigma")))

@@ -336,19 +336,24 @@ def repday_overlay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repday_overlay_of(inp.features, classic_days(inp))
 
 
-def reduced_series_of(inp: SelectionInputs, n_series: int) -> DataFrame:
+def reduced_series_of(inp: SelectionInputs, n_series: int, scaling: str = "standard", metric: str = "euclidean", linkage: str = "ward") -> DataFrame:
     """Clusters of the base and interaction series, and the one that is ``kept`` of each."""
     from tsreduce.plans.clustering import series_clusters_of
 
-    return series_clusters_of(standardise_of(inp.series), n_series).withColumnRenamed("representative", "kept")
+    return series_clusters_of(standardise_of(inp.series, scaling), n_series, linkage, metric).withColumnRenamed("representative", "kept")
 
 
 def reduce_selection_series(spark: SparkSession, tables_dir: str, n_series: int = 30, n_bins: int = 30,
-                            out_dir: str | None = None) -> DataFrame:
+                            out_dir: str | None = None, scaling: str = "standard", metric: str = "euclidean",
+                            linkage: str = "ward") -> DataFrame:
     """Cut each dataset's base and interaction series to ``n_series`` real ones; their hourly values
-    are written as a table."""
+    are written as a table.
+
+    ``scaling`` is standard or minmax, ``metric`` euclidean, cosine or correlation, ``linkage`` ward (euclidean
+    only), average or complete.
+    """
     inp = SelectionInputs.classic(spark, tables_dir, n_bins)
-    result = materialize(reduced_series_of(inp, n_series))
+    result = materialize(reduced_series_of(inp, n_series, scaling, metric, linkage))
     inp.keep_series(result.filter("kept").select("dataset", "feature"))
     inp.series.write.mode("errorifexists").parquet(out_dir or new_output_dir(spark, "selection_series"))
     return result
