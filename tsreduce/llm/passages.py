@@ -156,13 +156,16 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(key=_first_key(batch.column("stretch").to_numpy(), batch.column("doc_id").to_numpy()))
 
 
-def _wordings(batches: Iterator[pa.RecordBatch], recurring: np.ndarray, firsts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The words of recurring stretches, joined by spaces, from the first document of each."""
+def _wordings(batches: Iterator[pa.RecordBatch], recurring: np.ndarray, firsts: np.ndarray, common: np.ndarray,
+              are_common: bool) -> Iterator[pa.RecordBatch]:
+    """The words of recurring stretches, joined by spaces, from the first document of each; either those
+    around ``common`` phrases or the others."""
     for ids, _, data, starts, ends, bounds, _ in _segments(batches):
         if len(starts) >= WINDOW:
             found = Stretches(starts, ends, data, bounds)
             doc = ids[found.document]
-            here = np.flatnonzero(in_table(recurring, found.phrase) & in_table(firsts, _first_key(found.whole, doc)))
+            here = np.flatnonzero(in_table(recurring, found.phrase) & in_table(firsts, _first_key(found.whole, doc))
+                                  & (np.isin(found.phrase, common) == are_common))
             first, last = starts[found.start[here]], ends[found.start[here] + found.windows[here] + WINDOW - 2]
             text = data.tobytes()
             wording = [b" ".join(text[a:b].split()) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
@@ -294,32 +297,35 @@ def repeated_windows(docs: DataFrame, largest: int = 20_000) -> DataFrame:
     Phrases with over ``largest`` places, or over a ten-thousandth of all, are handled apart.
     """
     spark = docs.sparkSession
-    phrases = materialize(docs.mapInArrow(_phrases, "phrase long, doc_id long").groupBy("phrase").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).filter("low < high").select("phrase", "n"))
+    out = new_output_dir(spark, "passages")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.option("compression", "zstd").parquet(f"{out}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{out}/{name}")
+
+    phrases = stored(docs.mapInArrow(_phrases, "phrase long, doc_id long").groupBy("phrase").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).filter("low < high").select("phrase", "n"), "phrases")
     n, places = phrases.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     # By their number, at most ten thousand phrases can be common.
-    common = phrases.filter(F.col("n") > max(largest, places // 10_000)).select("phrase")
-    recurring = bit_table(phrases.select(F.col("phrase").alias("key")), n)
-    shared = spark.sparkContext.broadcast(recurring)
-    out = new_output_dir(spark, "passages")
-    docs.mapInArrow(lambda batches: _recurring_stretches(batches, shared.value), "stretch long, doc_id long, span long").write.parquet(f"{out}/stretches")
-    stretches = spark.read.parquet(f"{out}/stretches")
-    kinds = materialize(stretches.groupBy("stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")))
+    common = np.array([row.phrase for row in phrases.filter(F.col("n") > max(largest, places // 10_000)).collect()], np.int64)
+    recurring = spark.sparkContext.broadcast(bit_table(phrases.select(F.col("phrase").alias("key")), n))
+    stretches = stored(docs.mapInArrow(lambda batches: _recurring_stretches(batches, recurring.value), "stretch long, doc_id long, span long"), "stretches")
+    kinds = stored(stretches.groupBy("stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")), "kinds")
     firsts = spark.sparkContext.broadcast(bit_table(kinds.mapInArrow(_keys, "key long"), kinds.count()))
-    wordings = docs.mapInArrow(lambda batches: _wordings(batches, shared.value, firsts.value),
+
+    def wordings(are_common: bool) -> DataFrame:
+        return docs.mapInArrow(lambda batches: _wordings(batches, recurring.value, firsts.value, common, are_common),
                                "phrase long, stretch long, doc_id long, words binary")
-    if common.isEmpty():
-        located = _sorted(wordings).mapInArrow(_locate, LOCATED)
-    else:
-        wordings, common = materialize(wordings), F.broadcast(common)
-        located = _sorted(wordings.join(common, "phrase", "left_anti")).mapInArrow(_locate, LOCATED)
+
+    located = _sorted(wordings(False)).mapInArrow(_locate, LOCATED)
+    if len(common):
         # Each stretch once: the bit table lets some of its other documents pass, and the first may repeat it.
-        once = wordings.join(common, "phrase", "left_semi").join(kinds.select("stretch", "doc_id", "last"), ["stretch", "doc_id"]).dropDuplicates(["stretch"])
-        more = _locate_common(materialize(once))
+        once = wordings(True).join(kinds.select("stretch", "doc_id", "last"), ["stretch", "doc_id"]).dropDuplicates(["stretch"])
+        more = _locate_common(stored(once, "common"))
         located = located if more is None else located.union(more)
     # Stretches with many places go to all tasks, so that none is held up by them; they are at most ten thousand too.
     frequent = F.broadcast(kinds.filter(F.col("n") > max(1000, places // 10_000)).select("stretch"))
-    located, tasks = materialize(located), task_count(docs)
+    located, tasks = stored(located, "located"), task_count(docs)
     found = stretches.join(frequent, "stretch", "left_anti").repartition(tasks, "stretch").join(located.repartition(tasks, "stretch"), "stretch").union(
         stretches.join(F.broadcast(located.join(frequent, "stretch", "left_semi")), "stretch"))
     return found.filter("first < doc_id").select("doc_id", F.col("span").bitwiseOR(F.col("windows").cast("long")).alias("span"))
