@@ -7,6 +7,7 @@ import pytest
 from conftest import tables
 from pyspark.sql import functions as F
 
+from tsreduce.operators.least_rough import least_rough_levels
 from tsreduce.operators.release import flattest_release, roughness
 from tsreduce.plans.profile import ingest_hourly_series
 from tsreduce.plans.reservoir import reservoir_smoothing
@@ -51,6 +52,36 @@ def test_schedules_exist_exactly_where_a_search_over_levels_finds_one():
     assert 50 < found < 350
 
 
+def test_no_schedule_in_whole_numbers_is_smoother():
+    draw, compared = np.random.default_rng(11), 0
+    for _ in range(120):
+        n, capacity, most = int(draw.integers(5, 8)), int(draw.integers(2, 4)), int(draw.integers(1, 6))
+        inflow, floor = draw.integers(0, 6, n).astype(float), draw.integers(0, 2, n) * 2.0
+        every = np.indices((capacity + 1,) * n).reshape(n, -1).T
+        drift = np.cumsum(inflow - every, axis=1)
+        swing = np.maximum(drift.max(axis=1), 0) - np.minimum(drift.min(axis=1), 0)
+        possible = every[(every >= floor).all(axis=1) & (drift[:, -1] == 0) & (swing <= most)]
+        if len(possible):
+            least = min(roughness(x) for x in possible)
+            release, storage = flattest_release(inflow, floor, float(capacity), 0.0, float(most))
+            assert roughness(release) <= 1.01 * least + 1e-5
+            assert least_rough_levels(inflow, floor, float(capacity), 0.0, float(most))[1] <= least + 1e-9
+            assert release.sum() == pytest.approx(inflow.sum()) and storage.min() > -1e-5 and storage.max() < most + 1e-5
+            compared += 1
+    assert compared > 30
+
+
+def test_real_years_are_within_one_percent_of_the_lower_bound(spark):
+    folder = tables("sf0.01")
+    hours = reservoir_smoothing(spark, folder).filter("feasible").toPandas()
+    limits = table(spark, folder, "reservoirs").toPandas().drop_duplicates("reservoir_id").set_index("reservoir_id")
+    for (reservoir, _), year in hours.groupby(["reservoir_id", "year"]):
+        year, own = year.sort_values("t"), limits.loc[reservoir]
+        _, bound = least_rough_levels(year["inflow"].to_numpy(float), year["peak"].to_numpy() * own.min_release_mw, own.capacity_mw,
+                                      own.storage_min_mwh, own.storage_max_mwh)
+        assert bound <= roughness(year["release"].to_numpy(float)) <= 1.01 * bound
+
+
 def test_upsert_resumes_and_is_idempotent(spark):
     folder = tables("sf0.001")
     raw = table(spark, folder, "hourly_series")
