@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tsreduce.operators import day_sets
 from tsreduce.operators.day_sets import best_days, least_absolute, whole_weights
 from tsreduce.operators.duration import exceeded_bins
 from tsreduce.plans.selection import SelectionInputs, optimal_days_of, three_day_choice, two_day_choice
@@ -198,3 +199,16 @@ def test_thresholds_of_a_near_constant_series_are_counted_exactly(spark):
     counted = exceeded_bins(spark.createDataFrame(rows, "dataset string, feature string, season int, value double, day int"))
     for row in counted.collect():
         assert row.m == sum(row.lo + (row.hi - row.lo) / 31.0 * b < row.value for b in range(1, 31))
+
+
+def test_few_cells_rule_out_most_sets_of_many(monkeypatch):
+    draw = np.random.default_rng(31)
+    days = draw.integers(0, 25, (9, 900)) / 24 * draw.random((9, 1))
+    target = days.sum(0)
+    expected = min(float(np.abs(target - least_absolute(target, days[list(s)], 9.0)[0] @ days[list(s)]).sum()) for s in itertools.combinations(range(9), 3))
+    sizes = []
+    monkeypatch.setattr(day_sets, "FEW_CELLS", 100)
+    monkeypatch.setattr(day_sets, "least_absolute", lambda target, *rest: sizes.append(len(target)) or least_absolute(target, *rest))
+    chosen, weights, error = best_days(target, days, 9.0, 3)
+    assert error == pytest.approx(expected) == float(np.abs(target - weights @ days[chosen]).sum())
+    assert sizes.count(900) < len(sizes) / 2
