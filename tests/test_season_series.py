@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tsreduce.operators.duration import day_counts
-from tsreduce.operators.hierarchy import cluster_vectors
-from tsreduce.operators.season_series import curves_of, scaled_vectors_of, season_arrays
+from tsreduce.operators.hierarchy import cluster_vectors, distances_from_means
+from tsreduce.operators.product_clusters import cluster_products, distances_of_products, packed_seasons
+from tsreduce.operators.season_series import curves_of, in_all_seasons, scaled_vectors_of, season_arrays
 from tsreduce.plans.features import feature_means_of, interactions_of, standardise_of
 
 COLUMNS = ["dataset", "feature", "season", "day", "hour", "value"]
@@ -61,3 +62,25 @@ def test_rounds_over_blocks_of_means_give_the_clusters_of_one_task(spark):
         return {frozenset(part) for part in found.values()}
 
     assert len(parts(100)) == 6 and parts(12) == parts(100)
+
+
+@pytest.mark.parametrize("largest", [3, 5, 8, 1000])
+def test_products_cluster_as_their_stored_values_do_from_one_row_a_season(hourly, largest):
+    arrays = season_arrays(hourly).join(feature_means_of(hourly).select("dataset", "feature", "mean"), ["dataset", "feature"]).cache()
+    vectors = scaled_vectors_of(arrays).cache()
+    names = vectors.select("dataset", "feature").distinct().cache()
+    vectors = in_all_seasons(vectors, names).cache()
+    seasons = packed_seasons(arrays).cache()
+    assert names.count() == 21 and seasons.count() == 2
+
+    def parts(labels) -> set[frozenset[str]]:
+        found: dict[int, set[str]] = {}
+        for row in labels.collect():
+            found.setdefault(row.cluster, set()).add(row.feature)
+        return {frozenset(part) for part in found.values()}
+
+    stored = cluster_vectors(vectors, 5).cache()
+    labels = cluster_products(seasons, names, 5, largest).cache()
+    assert len(parts(labels)) == 5 and parts(labels) == parts(stored)
+    apart = {r.feature: r.d2 for r in distances_of_products(seasons, labels, largest).collect()}
+    assert apart == pytest.approx({r.feature: r.d2 for r in distances_from_means(vectors.join(stored, ["dataset", "feature"])).collect()}, abs=1e-9)
