@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tsreduce.operators.materialize import materialize
+from tsreduce.operators.materialize import as_table
 from tsreduce.plans.hydro import MONTH_DAYS
 from tsreduce.plans.profile import CLEAN_PROFILE_CTE, not_feb29
 from tsreduce.session import new_output_dir
@@ -46,7 +46,7 @@ def coefficients_of(rows: DataFrame) -> DataFrame:
 
 def load_shape_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month and hour shape coefficients of each load series, largest = 1."""
-    return coefficients_of(materialize(load_rows(spark, tables_dir)))
+    return coefficients_of(as_table(load_rows(spark, tables_dir)))
 
 
 def day_coefficients_of(rows: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def synthetic_load(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def load_curve_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Real (last year) versus synthetic load per hour of the year, both scaled to their maximum."""
-    rows = materialize(load_rows(spark, tables_dir))
+    rows = as_table(load_rows(spark, tables_dir))
     syn = synthetic_of(coefficients_of(rows))
     last = rows.filter(F.col("year") == F.col("last_year")).select(*SERIES, "season", "day", "hour", "value")
     last = last.withColumn("mx", F.max("value").over(Window.partitionBy(*SERIES)))
